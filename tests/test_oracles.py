@@ -53,3 +53,23 @@ def test_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
     got = rows_of_spark(job(spark, tables))
     want = rows_of_duck(duck_for(tables), sql)
     assert_same_rows(got, want, rounded=name in ROUNDED)
+
+from tapeworks.plans import message_jobs  # noqa: E402
+
+MESSAGE_CASES = [
+    ("decode_messages", message_jobs.decode_messages, message_jobs.DECODE_MESSAGES_SQL),
+    ("decode_audit", message_jobs.decode_audit, message_jobs.DECODE_AUDIT_SQL),
+    ("scan_raw_jsonl", message_jobs.scan_raw_jsonl, message_jobs.SCAN_RAW_JSONL_SQL),
+    ("quarantine_raw_lines", message_jobs.quarantine_raw_lines, message_jobs.QUARANTINE_RAW_LINES_SQL),
+    ("infer_raw_schema", message_jobs.infer_raw_schema, message_jobs.INFER_RAW_SCHEMA_SQL),
+    ("raw_import_profile", message_jobs.raw_import_profile, message_jobs.RAW_IMPORT_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MESSAGE_CASES, ids=[c[0] for c in MESSAGE_CASES])
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_message_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
+    tables = sf001 if where == "sf0.01" else odd_dir
+    got = rows_of_spark(job(spark, tables))
+    want = rows_of_duck(duck_for(tables), sql)
+    assert_same_rows(got, want)
