@@ -40,10 +40,10 @@ def first_copy(source: str, keys: str = "trade_id") -> str:
     ) WHERE _rn = 1"""
 
 
-def clean_ctes(keys: str = "trade_id") -> str:
-    """CTEs ``first_copy``, ``typed`` and ``clean`` over the view ``trades_raw``."""
+def clean_ctes(keys: str = "trade_id", source: str = "trades_raw") -> str:
+    """CTEs ``first_copy``, ``typed`` and ``clean`` over ``source`` (by default the view ``trades_raw``)."""
     return f"""
-    first_copy AS ({first_copy('trades_raw', keys)}),
+    first_copy AS ({first_copy(source, keys)}),
     typed AS ({typed_select('first_copy')}),
     clean AS (
         SELECT symbol, trade_id, price, quantity, is_buyer_maker, timestamp, collected_at

@@ -73,3 +73,30 @@ def test_message_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
     got = rows_of_spark(job(spark, tables))
     want = rows_of_duck(duck_for(tables), sql)
     assert_same_rows(got, want)
+
+from tapeworks.plans import storage_jobs  # noqa: E402
+
+STORAGE_CASES = [
+    ("clean_jsonl_roundtrip", storage_jobs.clean_jsonl_roundtrip, storage_jobs.CLEAN_JSONL_ROUNDTRIP_SQL),
+    ("parquet_roundtrip", storage_jobs.parquet_roundtrip, storage_jobs.PARQUET_ROUNDTRIP_SQL),
+    ("write_partitioned_parquet", storage_jobs.write_partitioned_parquet, storage_jobs.WRITE_PARTITIONED_PARQUET_SQL),
+    ("clean_trade_log", storage_jobs.clean_trade_log, storage_jobs.CLEAN_TRADE_LOG_SQL),
+    ("trade_aggregates_report", storage_jobs.trade_aggregates_report, storage_jobs.TRADE_AGGREGATES_REPORT_SQL),
+    ("parquet_conversion", storage_jobs.parquet_conversion, storage_jobs.PARQUET_CONVERSION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", STORAGE_CASES, ids=[c[0] for c in STORAGE_CASES])
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_storage_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
+    tables = sf001 if where == "sf0.01" else odd_dir
+    got = rows_of_spark(job(spark, tables))
+    want = rows_of_duck(duck_for(tables), sql)
+    assert_same_rows(got, want)
+
+
+def test_storage_footprint_counts_agree(spark, sf001):
+    row = storage_jobs.storage_footprint(spark, sf001).collect()[0]
+    assert row.jsonl_bytes > 0 and row.parquet_bytes > 0
+    assert abs(row.ratio - row.jsonl_bytes / row.parquet_bytes) < 1e-12
+    assert row.jsonl_bytes > row.parquet_bytes
