@@ -59,7 +59,7 @@ def raw_import_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 _NUMBER_RE = r"\s*:\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)"
 
 
-def _json_decode_sql(table: str, text: str, keys: list[tuple[str, str, str]], extra: str) -> str:
+def json_decode_sql(table: str, text: str, keys: list[tuple[str, str, str]], extra: str) -> str:
     """Kinds and values of ``keys`` (name, key, kind) of each row's JSON ``text``."""
     kinds = ",\n    ".join(
         f"CASE WHEN _obj THEN try(json_type({text}, '$.\"{key}\"')) END AS _k_{name}" for name, key, _ in keys
@@ -96,7 +96,7 @@ d AS (SELECT *, _obj AND {' AND '.join(ok)} AS _ok,
 {extra}"""
 
 
-_WIRE_KEYS = [
+WIRE_KEYS = [
     ("symbol", "s", "string"),
     ("trade_id", "t", "integer"),
     ("price", "p", "text_or_number"),
@@ -105,7 +105,7 @@ _WIRE_KEYS = [
     ("timestamp", "T", "integer"),
 ]
 
-_LOG_KEYS = [
+LOG_KEYS = [
     ("symbol", "symbol", "string"),
     ("trade_id", "trade_id", "integer"),
     ("price", "price", "text_or_number"),
@@ -115,37 +115,37 @@ _LOG_KEYS = [
     ("collected_at", "collected_at", "string"),
 ]
 
-DECODE_MESSAGES_SQL = _json_decode_sql(
+DECODE_MESSAGES_SQL = json_decode_sql(
     "wire_messages",
     "value",
-    _WIRE_KEYS,
+    WIRE_KEYS,
     """SELECT seq AS arrival, symbol, trade_id, price, quantity, is_buyer_maker, timestamp,
        strftime(received_at, '%Y-%m-%dT%H:%M:%SZ') AS collected_at
 FROM d WHERE _ok AND symbol IS NOT NULL AND symbol <> ''""",
 )
 
-DECODE_AUDIT_SQL = _json_decode_sql(
+DECODE_AUDIT_SQL = json_decode_sql(
     "wire_messages",
     "value",
-    _WIRE_KEYS,
+    WIRE_KEYS,
     """SELECT CASE WHEN NOT _ok THEN 'malformed' WHEN symbol IS NULL THEN 'no_symbol'
             WHEN symbol = '' THEN 'empty_symbol' ELSE 'kept' END AS outcome, count(*) AS frames
 FROM d GROUP BY 1 ORDER BY 1""",
 )
 
-SCAN_RAW_JSONL_SQL = _json_decode_sql(
+SCAN_RAW_JSONL_SQL = json_decode_sql(
     "trade_lines",
     "line",
-    _LOG_KEYS,
+    LOG_KEYS,
     """SELECT line_id AS arrival, file_name, symbol, trade_id, price, quantity, is_buyer_maker, timestamp,
        collected_at
 FROM d WHERE _ok""",
 )
 
-QUARANTINE_RAW_LINES_SQL = _json_decode_sql(
+QUARANTINE_RAW_LINES_SQL = json_decode_sql(
     "trade_lines",
     "line",
-    _LOG_KEYS,
+    LOG_KEYS,
     "SELECT line_id, file_name, line FROM d WHERE NOT _ok AND NOT regexp_matches(line, '^\\s*$')",
 )
 

@@ -321,3 +321,49 @@ q AS (SELECT column_name,
 names AS (SELECT * FROM (VALUES ('price'), ('quantity')) t(column_name))
 SELECT names.column_name, coalesce(count, 0) AS count, mean, std, min, q25, q50, q75, max
 FROM names LEFT JOIN q USING (column_name) ORDER BY column_name""")
+
+
+# --- DuckDB restatements of the table profiles ----------------------------------
+
+# Columns of trades_raw as stored, with their Spark SQL type names.
+_RAW_COLUMNS = [
+    ("arrival", "bigint"),
+    ("symbol", "string"),
+    ("trade_id", "bigint"),
+    ("price", "string"),
+    ("quantity", "string"),
+    ("is_buyer_maker", "boolean"),
+    ("timestamp", "bigint"),
+    ("collected_at", "string"),
+]
+
+PROFILE_SHAPE_SQL = (
+    "SELECT position, column_name, data_type, (SELECT count(*) FROM trades_raw) AS row_count, "
+    f"{len(_RAW_COLUMNS)} AS column_count FROM (VALUES "
+    + ", ".join(f"({i + 1}, '{n}', '{t}')" for i, (n, t) in enumerate(_RAW_COLUMNS))
+    + ") t(position, column_name, data_type) ORDER BY position"
+)
+
+
+def _describe_sql(name: str, dtype: str) -> str:
+    base = f"SELECT '{name}' AS column_name, count({name}) AS count, count(*) - count({name}) AS null_count"
+    if dtype != "bigint":
+        return (
+            f"{base}, CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, "
+            f"CAST(min({name}) AS VARCHAR) AS min, NULL AS q25, NULL AS q50, NULL AS q75, "
+            f"CAST(max({name}) AS VARCHAR) AS max FROM trades_raw"
+        )
+    ranked = (
+        f"(SELECT {name} AS v, row_number() OVER (ORDER BY {name}) - 1 AS pos, count(*) OVER () AS n "
+        f"FROM trades_raw WHERE {name} IS NOT NULL)"
+    )
+    q = {k: f"(SELECT CAST(max(v) AS VARCHAR) FROM {ranked} WHERE pos = floor((n - 1) * {f} + 0.5))"
+         for k, f in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))}
+    return (
+        f"{base}, avg({name}) AS mean, stddev_samp({name}) AS std, CAST(min({name}) AS VARCHAR) AS min, "
+        f"{q['q25']} AS q25, {q['q50']} AS q50, {q['q75']} AS q75, CAST(max({name}) AS VARCHAR) AS max "
+        f"FROM trades_raw"
+    )
+
+
+PROFILE_DESCRIBE_SQL = "\nUNION ALL\n".join(_describe_sql(n, t) for n, t in _RAW_COLUMNS)

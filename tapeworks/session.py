@@ -89,3 +89,23 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read the Parquet table ``name`` from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter to stream the stored table ``name`` from.
+
+    A table stored as a folder of files streams from that folder; a table
+    stored as one file streams from its parent folder, filtered to it.
+    """
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return path, None
+    return tables_dir.rstrip("/"), f"{name}.parquet"

@@ -10,7 +10,7 @@ stream, as it is a per-row projection and filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.schemas import RFC3339_SECONDS
@@ -75,11 +75,27 @@ def decode_audit(frames: DataFrame) -> DataFrame:
 
 
 def merge_feeds(feeds: list[DataFrame]) -> DataFrame:
-    """Union of the decoded trades of several feeds, duplicates kept, no order across feeds."""
+    """Union of the decoded trades of a few feeds (batch or stream), duplicates kept.
+
+    For many feeds stored as files, ``merge_feed_files`` reads them in a
+    single scan instead of a union per feed.
+    """
     if not feeds:
         raise ValueError("no feeds to merge")
-    decoded = [decode_messages(f) for f in feeds]
-    out = decoded[0]
-    for other in decoded[1:]:
-        out = out.unionByName(other)
-    return out
+    cols = ["seq", "received_at", "value"]
+    merged = feeds[0].select(*cols)
+    for other in feeds[1:]:
+        merged = merged.unionByName(other.select(*cols))
+    return decode_messages(merged)
+
+
+def merge_feed_files(spark: SparkSession, feed_paths: list[str]) -> DataFrame:
+    """Decoded trades of every feed stored under its own path, in one scan.
+
+    One relation over all paths gives one scan, one decode and file splits
+    balanced across feeds, however many feeds there are.
+    """
+    if not feed_paths:
+        raise ValueError("no feeds to merge")
+    frames = spark.read.schema("seq bigint, received_at timestamp, value string").parquet(*feed_paths)
+    return decode_messages(frames)
