@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.schemas import RFC3339_SECONDS
-from tapeworks.sources.json_fields import BOOLEAN, INTEGER, STRING, TEXT_OR_NUMBER, Field, decode
+from tapeworks.sources.json_fields import BOOLEAN, INTEGER, STRING, TEXT_OR_NUMBER, Field
+from tapeworks.sources.json_fields import rows_where
+from tapeworks.sources.json_fields import with_decoded as decode_fields
 
 # Wire keys of a trade frame and the raw field each one fills.
 WIRE_FIELDS = (
@@ -36,7 +38,7 @@ def collection_time_text(received_at: Column) -> Column:
 
 def with_decoded(frames: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded struct ``_d`` to each frame."""
-    return frames.withColumn("_d", decode(F.col(value), WIRE_FIELDS))
+    return decode_fields(frames, value, WIRE_FIELDS)
 
 
 def decode_outcome() -> Column:
@@ -53,15 +55,13 @@ def decode_outcome() -> Column:
 def decode_messages(frames: DataFrame) -> DataFrame:
     """Raw trade rows from frames with ``seq``, ``received_at`` and ``value``."""
     d = F.col("_d")
-    return (
-        with_decoded(frames)
-        .filter(d["_kinds_ok"] & d["symbol"].isNotNull() & (d["symbol"] != ""))
-        .select(
-            F.col("seq").alias("arrival"),
-            *[d[f.name].alias(f.name) for f in WIRE_FIELDS],
-            collection_time_text(F.col("received_at")).alias("collected_at"),
-        )
-    )
+    keep = d["_kinds_ok"] & d["symbol"].isNotNull() & (d["symbol"] != "")
+    columns = [
+        F.col("seq").alias("arrival"),
+        *[d[f.name].alias(f.name) for f in WIRE_FIELDS],
+        collection_time_text(F.col("received_at")).alias("collected_at"),
+    ]
+    return rows_where(with_decoded(frames), keep, columns)
 
 
 def decode_audit(frames: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING = "string"
@@ -78,14 +78,19 @@ def kind_ok(kind: Column, wanted: str) -> Column:
 
 
 def _written_number(text: Column, key: str, v: Column) -> Column:
-    """The number at ``key`` exactly as written in ``text``."""
+    """The number at ``key`` exactly as written in ``text``.
+
+    The first key/number match is used when it equals the parsed value
+    (it can only differ when a nested object repeats the key first); then
+    the parsed value's own text is the fallback.  Plain string functions,
+    so the projection stays in whole-stage code generation.
+    """
     import re
 
     pattern = r'[{,]\s*"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    as_double = F.try_variant_get(v, _path(key), "double")
-    found = F.regexp_extract_all(text, F.lit(pattern), 1)
-    same = F.filter(found, lambda x: x.cast("double") == as_double)
-    return F.coalesce(F.get(same, 0), F.try_variant_get(v, _path(key), "string"))
+    first = F.regexp_extract(text, pattern, 1)
+    same = first.cast("double") == F.try_variant_get(v, _path(key), "double")
+    return F.when((first != "") & same, first).otherwise(F.try_variant_get(v, _path(key), "string"))
 
 
 def value_of(text: Column, v: Column, field: Field, kind: Column) -> Column:
@@ -99,18 +104,35 @@ def value_of(text: Column, v: Column, field: Field, kind: Column) -> Column:
     return F.when(kind_ok(kind, field.kind), F.try_variant_get(v, _path(field.key), target))
 
 
-def decode(text: Column, fields: tuple[Field, ...]) -> Column:
-    """Struct of the decoded fields plus ``_object`` and ``_kinds_ok`` flags.
+def with_decoded(df: DataFrame, text: str, fields: tuple[Field, ...], out: str = "_d") -> DataFrame:
+    """Add struct ``out``: the decoded fields plus ``_object`` and ``_kinds_ok`` flags.
 
     ``_object`` is true when the text is a JSON object; ``_kinds_ok`` when,
-    in addition, every wanted key is absent, null or of its kind.
+    in addition, every wanted key is absent, null or of its kind.  The
+    message is parsed once into a column and the kinds read once, in
+    separate projections, so no branch of the value expressions parses the
+    text again.
     """
-    v = parsed(text)
-    kinds = {f.name: value_kind(v, f.key) for f in fields}
-    ok = is_object(v)
-    obj = ok
+    t = F.col(text)
+    staged = df.withColumn("_v", parsed(t))
+    staged = staged.withColumn("_obj", t.rlike(r"^\s*\{") & F.col("_v").isNotNull())
+    staged = staged.withColumns({f"_k_{f.name}": value_kind(F.col("_v"), f.key) for f in fields})
+    ok = F.col("_obj")
     for f in fields:
-        ok = ok & kind_ok(kinds[f.name], f.kind)
-    cols = [value_of(text, v, f, kinds[f.name]).alias(f.name) for f in fields]
-    extra = [kinds[f.name].alias(f"_kind_{f.name}") for f in fields]
-    return F.struct(*cols, obj.alias("_object"), ok.alias("_kinds_ok"), *extra)
+        ok = ok & kind_ok(F.col(f"_k_{f.name}"), f.kind)
+    values = [value_of(t, F.col("_v"), f, F.col(f"_k_{f.name}")).alias(f.name) for f in fields]
+    decoded = F.struct(*values, F.col("_obj").alias("_object"), ok.alias("_kinds_ok"))
+    helpers = ["_v", "_obj"] + [f"_k_{f.name}" for f in fields]
+    return staged.withColumn(out, decoded).drop(*helpers)
+
+
+def rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``df.filter(keep).select(*columns)`` without re-parsing messages in the filter.
+
+    A plain filter over decoded fields is pushed below the decoding
+    projections, and substituting the field definitions into the predicate
+    would parse each message once per referenced field.  Emitting the kept
+    rows from a generator keeps the test on top of the already computed
+    columns: each message is parsed exactly once.
+    """
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))

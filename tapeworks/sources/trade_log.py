@@ -21,10 +21,10 @@ from tapeworks.sources.json_fields import (
     STRING,
     TEXT_OR_NUMBER,
     Field,
-    decode,
+    with_decoded,
     is_number_kind,
-    is_object,
     parsed,
+    rows_where,
 )
 
 # Keys of a log record, in the collector's order, and their kinds.
@@ -44,31 +44,21 @@ def _blank():
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_d", decode(F.col("line"), LOG_FIELDS))
+    return with_decoded(lines, "line", LOG_FIELDS)
 
 
 def scan_raw_jsonl(lines: DataFrame) -> DataFrame:
     """Trade records of the log with ``arrival = line_id`` and their file name."""
     d = F.col("_d")
-    return (
-        decoded_lines(lines)
-        .filter(d["_kinds_ok"])
-        .select(
-            F.col("line_id").alias("arrival"),
-            "file_name",
-            *[d[f.name].alias(f.name) for f in LOG_FIELDS],
-        )
-    )
+    columns = [F.col("line_id").alias("arrival"), F.col("file_name"), *[d[f.name].alias(f.name) for f in LOG_FIELDS]]
+    return rows_where(decoded_lines(lines), d["_kinds_ok"], columns)
 
 
 def quarantine_raw_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not trade records, exactly as stored."""
     d = F.col("_d")
-    return (
-        decoded_lines(lines)
-        .filter(~d["_kinds_ok"] & ~_blank())
-        .select("line_id", "file_name", "line")
-    )
+    keep = ~d["_kinds_ok"] & ~_blank()
+    return rows_where(decoded_lines(lines), keep, [F.col("line_id"), F.col("file_name"), F.col("line")])
 
 
 @dataclass
@@ -88,7 +78,9 @@ def scan_with_quarantine(lines: DataFrame) -> LogScan:
 
 def object_lines(lines: DataFrame) -> DataFrame:
     """Lines whose text is a JSON object, with the parsed value ``_v``."""
-    return lines.withColumn("_v", parsed(F.col("line"))).filter(is_object(F.col("_v")))
+    withv = lines.withColumn("_v", parsed(F.col("line")))
+    obj = F.col("line").rlike(r"^\s*\{") & F.col("_v").isNotNull()
+    return rows_where(withv, obj, [F.col(c) for c in lines.columns] + [F.col("_v")])
 
 
 def key_values(lines: DataFrame) -> DataFrame:

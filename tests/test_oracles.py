@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tapeworks.plans import tick_reports, trade_reports
+from tapeworks.plans import message_jobs, storage_jobs, tick_reports, trade_reports
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
 
@@ -54,7 +54,6 @@ def test_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
     want = rows_of_duck(duck_for(tables), sql)
     assert_same_rows(got, want, rounded=name in ROUNDED)
 
-from tapeworks.plans import message_jobs  # noqa: E402
 
 MESSAGE_CASES = [
     ("decode_messages", message_jobs.decode_messages, message_jobs.DECODE_MESSAGES_SQL),
@@ -74,7 +73,6 @@ def test_message_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
     want = rows_of_duck(duck_for(tables), sql)
     assert_same_rows(got, want)
 
-from tapeworks.plans import storage_jobs  # noqa: E402
 
 STORAGE_CASES = [
     ("clean_jsonl_roundtrip", storage_jobs.clean_jsonl_roundtrip, storage_jobs.CLEAN_JSONL_ROUNDTRIP_SQL),
