@@ -55,16 +55,33 @@ def _columns_text(df: DataFrame) -> str:
     return ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def multiset_difference(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row: rows of ``source`` missing from ``copy`` and rows of ``copy`` not in ``source``.
+
+    Both sides are tagged, unioned and counted per distinct row in a
+    single aggregation (one shuffle, with map-side partial counts), where
+    two ``exceptAll`` calls would shuffle both sides twice.
+    """
+    cols = source.columns
+    tagged = source.select(*cols, F.lit(1).alias("_src"), F.lit(0).alias("_cp")).unionByName(
+        copy.select(*cols, F.lit(0).alias("_src"), F.lit(1).alias("_cp"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_src").alias("_s"), F.sum("_cp").alias("_c"))
+    return per_row.agg(
+        F.coalesce(F.sum(F.greatest(F.col("_s") - F.col("_c"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("_c") - F.col("_s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
+    )
+
+
 def roundtrip_report(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Shape and types of ``copy`` and the rows that differ from ``source`` both ways (as multisets)."""
-    missing = source.exceptAll(copy).select(F.count(F.lit(1))).scalar()
-    extra = copy.exceptAll(source).select(F.count(F.lit(1))).scalar()
-    return copy.agg(F.count(F.lit(1)).alias("row_count")).select(
-        "row_count",
+    diff = multiset_difference(source, copy)
+    return diff.select(
+        copy.select(F.count(F.lit(1))).scalar().alias("row_count"),
         F.lit(len(copy.columns)).alias("column_count"),
         F.lit(_columns_text(copy)).alias("columns"),
-        missing.alias("missing_rows"),
-        extra.alias("extra_rows"),
+        "missing_rows",
+        "extra_rows",
     )
 
 
@@ -103,10 +120,14 @@ DATASET_SCHEMA = "symbol string, trade_id bigint, price double, quantity double,
 
 
 def write_trade_dataset(clean: DataFrame, path: str) -> None:
-    """Store cleaned trades partitioned by UTC trade date and pair."""
-    files.write_parquet(
-        clean.withColumn("trade_date", F.to_date("timestamp")), path, partition_by=("trade_date", "symbol")
-    )
+    """Store cleaned trades partitioned by UTC trade date and pair.
+
+    The rebalance hint clusters rows by partition so each folder gets few
+    files, while adaptive execution splits a hot pair's day across several
+    tasks and merges small partitions, instead of one task per folder.
+    """
+    dated = clean.withColumn("trade_date", F.to_date("timestamp"))
+    files.write_parquet(dated.hint("rebalance", "trade_date", "symbol"), path, partition_by=("trade_date", "symbol"))
 
 
 def read_trade_dataset(spark: SparkSession, path: str) -> DataFrame:
