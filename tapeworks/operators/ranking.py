@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeworks.session import shared_root
+
 
 def nearest_rank_position(n, q: float):
     """0-based nearest-rank position ``floor((n - 1) * q + 0.5)``."""
@@ -61,6 +63,7 @@ def with_global_position(sorted_df: DataFrame, name: str = "position") -> DataFr
     offsets come from one materialised copy.  The result keeps the sort's
     partitioning: partitions, and rows within them, are in position order.
     """
+    shared_root(sorted_df.sparkSession)
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
