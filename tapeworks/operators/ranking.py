@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeworks.operators.joins import join_small
 from tapeworks.session import shared_root
 
 
@@ -30,23 +31,51 @@ def nearest_rank(
     group: Sequence[str],
     value: str,
     quantiles: dict[str, float],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per group, the value at each nearest-rank position of the sorted non-null values.
 
     Returns ``group`` columns plus one column per entry of ``quantiles``
     (output name to fraction).  Groups with no non-null value give no row.
+
+    The distinct ``(group, value)`` counts are range-partitioned over
+    ``partitions`` ranges and checkpointed, so each range is one task
+    whatever the size of a group; a running count within each (group,
+    range) plus an offset per (group, range) from a table with one row per
+    range and group gives every value's cumulative count.
     """
     group = list(group)
+    spark = df.sparkSession
+    shared_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy(*group).orderBy(F.col(value).asc()).rowsBetween(
+    ranged = (
+        counts.repartitionByRange(parts, *group, value)
+        .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), 33))
+        .checkpoint(eager=True)
+    )
+    keys = [*group, "_part"]
+    local = Window.partitionBy(*keys).orderBy(F.col(value).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    with_local = ranged.withColumn("_local", F.sum("_c").over(local))
+    sizes = ranged.groupBy(*keys).agg(F.sum("_c").alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
+    offsets = sizes.select(
+        *keys,
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(whole).alias("_n"),
+    )
+    # One row per (group, range): at most ranges plus groups rows, counted
+    # from the checkpointed copy before choosing a broadcast.
+    ranked = join_small(with_local, offsets, keys, small_rows=sizes.count()).withColumn(
+        "_cum", F.col("_offset") + F.col("_local")
+    )
     picks = []
     for name, q in quantiles.items():
         pos = nearest_rank_position(F.col("_n"), q)
