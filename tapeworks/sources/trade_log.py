@@ -162,3 +162,29 @@ def typed_by_inference(lines: DataFrame, schema_rows: list[tuple[str, str]]) ->
         for name, dtype in schema_rows
     ]
     return object_lines(lines).select("line_id", *cols)
+
+
+@dataclass
+class ImportReport:
+    """The import profile of a log, its first parsed lines and per-column statistics."""
+
+    profile: DataFrame
+    preview: DataFrame
+    describe: DataFrame
+
+
+def import_report(lines: DataFrame) -> ImportReport:
+    """Profile, preview (first 5 parsed lines by ``line_id``) and describe of a schema-less read.
+
+    The inferred schema (one row per key) is the only thing brought to the
+    driver; it types the columns of the parsed lines.
+    """
+    from tapeworks.operators.profiling import profile_describe
+
+    schema_rows = [(r.column_name, r.data_type) for r in infer_schema(lines).collect()]
+    typed = typed_by_inference(lines, schema_rows)
+    return ImportReport(
+        profile=raw_import_profile(lines),
+        preview=typed.orderBy("line_id").limit(5),
+        describe=profile_describe(typed.drop("line_id")),
+    )

@@ -129,3 +129,19 @@ def test_scans_read_only_needed_columns(spark):
         pytest.skip("TEST_DATA_DIR not set")
     plan = _plan(tick_reports.trade_share(spark, os.path.join(root, "sf0.01")))
     assert "ReadSchema: struct<symbol:string>" in plan
+
+
+def test_import_report_types_columns_by_inference(spark):
+    # Log lines made up for the test.
+    lines = [
+        '{"symbol":"A","trade_id":1,"price":"1.0","is_buyer_maker":true,"timestamp":5}',
+        '{"symbol":"B","trade_id":2,"price":2.5,"is_buyer_maker":false,"timestamp":7}',
+        "torn {",
+    ]
+    df = spark.createDataFrame([(i, "f", l) for i, l in enumerate(lines)], "line_id bigint, file_name string, line string")
+    report = trade_log.import_report(df)
+    assert [r.line_id for r in report.preview.collect()] == [0, 1]
+    described = {r.column_name: r for r in report.describe.collect()}
+    assert described["timestamp"].mean == 6.0 and described["timestamp"].q50 in ("5", "7")
+    assert described["price"].min == "1.0" and described["price"].max == "2.5"
+    assert {r.column_name: r.row_count for r in report.profile.collect()}["symbol"] == 2
