@@ -46,15 +46,44 @@ CASES = [
 ROUNDED = {"symbol_turnover", "buy_sell_balance", "ohlcv_symbol", "volume_comparison"}
 
 
+# Open and close may come from any row at the first or last place when
+# several rows share it; those two columns are checked separately.
+TIED_PLACES = {"ohlcv_symbol": (1, 4)}
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, sf001, odd_dir, name, job, sql, where):
     tables = sf001 if where == "sf0.01" else odd_dir
     got = rows_of_spark(job(spark, tables))
     want = rows_of_duck(duck_for(tables), sql)
+    if name in TIED_PLACES:
+        drop = TIED_PLACES[name]
+        got = [tuple(v for i, v in enumerate(r) if i not in drop) for r in got]
+        want = [tuple(v for i, v in enumerate(r) if i not in drop) for r in want]
     assert_same_rows(got, want, rounded=name in ROUNDED)
 
 
+ADMISSIBLE_OPEN_CLOSE_SQL = """
+WITH s AS (SELECT symbol FROM trade_ticks GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1),
+t AS (SELECT date_trunc('minute', timestamp) AS minute, coalesce(timestamp, TIMESTAMP '1970-01-01') AS ts,
+             trade_id, price FROM trade_ticks WHERE symbol = (SELECT symbol FROM s)),
+b AS (SELECT minute, min((ts, trade_id)) AS lo, max((ts, trade_id)) AS hi FROM t GROUP BY minute)
+SELECT b.minute,
+       list(price) FILTER (WHERE (t.ts, t.trade_id) = b.lo) AS opens,
+       list(price) FILTER (WHERE (t.ts, t.trade_id) = b.hi) AS closes
+FROM b JOIN t ON t.minute IS NOT DISTINCT FROM b.minute GROUP BY b.minute"""
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_one_pair_candles_open_and_close_at_tied_places(spark, sf001, odd_dir, where):
+    tables = sf001 if where == "sf0.01" else odd_dir
+    allowed = {r[0]: (r[1], r[2]) for r in duck_for(tables).execute(ADMISSIBLE_OPEN_CLOSE_SQL).fetchall()}
+    for row in tick_reports.ohlcv_symbol(spark, tables).collect():
+        opens, closes = allowed[row.minute]
+        assert row.open in opens and row.close in closes, row
+
+
 MESSAGE_CASES = [
     ("decode_messages", message_jobs.decode_messages, message_jobs.DECODE_MESSAGES_SQL),
     ("decode_audit", message_jobs.decode_audit, message_jobs.DECODE_AUDIT_SQL),
