@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.operators.joins import join_small
-from tapeworks.operators.ranking import nearest_rank
+from tapeworks.operators.ranking import summary_with_ranks
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -67,51 +67,52 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def ingest_lag_profile(clean: DataFrame) -> DataFrame:
-    """Per pair: trades and the minimum, nearest-rank median and maximum collection lag in ms."""
+    """Per pair: trades and the minimum, nearest-rank median and maximum collection lag in ms.
+
+    All four come from one table of distinct (pair, lag) counts, so the
+    cleaned trades are computed once.
+    """
     lagged = clean.select(
         "symbol",
         (F.unix_millis("collected_at") - F.unix_millis("timestamp")).alias("lag_ms"),
     )
-    stats = lagged.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.min("lag_ms").alias("min_lag_ms"),
-        F.max("lag_ms").alias("max_lag_ms"),
-    )
-    median = nearest_rank(lagged, ["symbol"], "lag_ms", {"median_lag_ms": 0.5})
-    return (
-        stats.join(median, "symbol", "left")
-        .select("symbol", "trades", "min_lag_ms", "median_lag_ms", "max_lag_ms")
-        .orderBy("symbol")
-    )
+    summary = summary_with_ranks(lagged, ["symbol"], "lag_ms", {"median_lag_ms": 0.5})
+    return summary.select(
+        "symbol",
+        F.col("count").cast("bigint").alias("trades"),
+        F.col("min").alias("min_lag_ms"),
+        "median_lag_ms",
+        F.col("max").alias("max_lag_ms"),
+    ).orderBy("symbol")
 
 
 def describe_numeric(df: DataFrame, columns: tuple[str, ...] = ("price", "quantity")) -> DataFrame:
     """Count, mean, sample std, extremes and nearest-rank quartiles per column.
 
     NaN is left out of every statistic.  One row per column, even when a
-    column has no values (then everything but the count is null).
+    column has no values (then everything but the count is null).  The
+    columns are stacked into (column_name, value) rows and summarised from
+    one table of distinct value counts.
     """
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("_e")
     ).select("_e.column_name", "_e.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(c), F.col(c))
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    stack = ", ".join(
-        f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__max`" for c in columns
+    summary = summary_with_ranks(long, ["column_name"], "v", QUARTILES, moments=True)
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        names.join(summary, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            "std",
+            "min",
+            "q25",
+            "q50",
+            "q75",
+            "max",
+        )
+        .orderBy("column_name")
     )
-    stats = wide.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, count, mean, std, min, max)")
-    quart = nearest_rank(long, ["column_name"], "v", QUARTILES)
-    return stats.join(quart, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
-    ).orderBy("column_name")
