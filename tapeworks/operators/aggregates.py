@@ -130,3 +130,21 @@ def symbol_open_close(clean: DataFrame) -> DataFrame:
         )
         .orderBy("symbol")
     )
+
+
+def symbol_vwap(clean: DataFrame) -> DataFrame:
+    """Per pair: trades, total size, notional and volume-weighted average price.
+
+    VWAP is notional over total size, the price a pair actually traded at on
+    average, next to the arithmetic mean of ``symbol_stats``.
+    """
+    return (
+        clean.groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum(notional()).alias("notional"),
+        )
+        .withColumn("vwap", F.col("notional") / F.col("total_quantity"))
+        .orderBy("symbol")
+    )

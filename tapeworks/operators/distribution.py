@@ -116,3 +116,18 @@ def describe_numeric(df: DataFrame, columns: tuple[str, ...] = ("price", "quanti
         )
         .orderBy("column_name")
     )
+
+
+def late_trade_share(clean: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
+    """Per pair: trades, trades collected more than ``late_after_ms`` after they happened, and their share.
+
+    The share of late trades per pair tells how long a watermark on trade
+    time must wait before a live candle can be closed without losing trades.
+    """
+    lag = F.unix_millis("collected_at") - F.unix_millis("timestamp")
+    return (
+        clean.groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("trades"), F.count_if(lag > F.lit(late_after_ms)).alias("late_trades"))
+        .withColumn("late_share", F.col("late_trades") / F.col("trades"))
+        .orderBy("symbol")
+    )

@@ -367,3 +367,26 @@ def _describe_sql(name: str, dtype: str) -> str:
 
 
 PROFILE_DESCRIBE_SQL = "\nUNION ALL\n".join(_describe_sql(n, t) for n, t in _RAW_COLUMNS)
+
+
+def symbol_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price per pair of the cleaned trades."""
+    return aggregates.symbol_vwap(cleaned(spark, tables_dir))
+
+
+SYMBOL_VWAP_SQL = _with_clean("""
+SELECT symbol, count(*) AS trades, sum(quantity) AS total_quantity, sum(price * quantity) AS notional,
+       sum(price * quantity) / sum(quantity) AS vwap
+FROM clean GROUP BY symbol ORDER BY symbol""")
+
+
+def late_trade_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, the share of cleaned trades collected more than a minute late."""
+    return distribution.late_trade_share(cleaned(spark, tables_dir))
+
+
+LATE_TRADE_SHARE_SQL = _with_clean("""
+SELECT symbol, count(*) AS trades,
+       count(*) FILTER (WHERE epoch_ms(collected_at) - epoch_ms(timestamp) > 60000) AS late_trades,
+       count(*) FILTER (WHERE epoch_ms(collected_at) - epoch_ms(timestamp) > 60000) / count(*) AS late_share
+FROM clean GROUP BY symbol ORDER BY symbol""")
