@@ -91,6 +91,34 @@ def _observed(progress) -> list[tuple[int, int]]:
     return out
 
 
+def _log_writer(rows: DataFrame, run: CollectorRun, query_name: str | None):
+    writer = (
+        rows.writeStream.format(run.log_format)
+        .option("path", run.log_dir)
+        .option("checkpointLocation", run.checkpoint_dir)
+        .outputMode("append")
+    )
+    if run.log_format == "json":
+        writer = writer.option("ignoreNullFields", "false")
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer
+
+
+def _counted(frames: DataFrame, markets: DataFrame) -> DataFrame:
+    return trade_log_rows(frames, markets).observe(COUNTS_METRIC, F.count(F.lit(1)).alias("rows"))
+
+
+def record_batches(spark: SparkSession, run: CollectorRun, progress) -> list[tuple[int, int]]:
+    """Append the row counts of the completed batches in ``progress`` to ``run.counts_dir``."""
+    batches = _observed(progress)
+    if batches:
+        counts = spark.createDataFrame(batches, "batch_id bigint, rows_written bigint")
+        counts.coalesce(1).write.mode("append").parquet(run.counts_dir)
+    run.batches.extend(batches)
+    return batches
+
+
 def run_collector(
     spark: SparkSession,
     frames: DataFrame,
@@ -103,29 +131,33 @@ def run_collector(
     Starting again with the same ``run`` resumes from the checkpoint.  Each
     completed batch's appended row count is added to ``run.counts_dir``.
     """
-    rows = trade_log_rows(frames, markets).observe(COUNTS_METRIC, F.count(F.lit(1)).alias("rows"))
-    writer = (
-        rows.writeStream.format(run.log_format)
-        .option("path", run.log_dir)
-        .option("checkpointLocation", run.checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    if run.log_format == "json":
-        writer = writer.option("ignoreNullFields", "false")
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = _log_writer(_counted(frames, markets), run, query_name).trigger(availableNow=True)
     with conf_set(spark, spark__sql__streaming__numRecentProgressUpdates="100000"):
         query = writer.start()
     query.awaitTermination()
-    batches = _observed(query.recentProgress)
-    if batches:
-        counts = spark.createDataFrame(batches, "batch_id bigint, rows_written bigint")
-        counts.coalesce(1).write.mode("append").parquet(run.counts_dir)
-    run.batches.extend(batches)
+    record_batches(spark, run, query.recentProgress)
     return run
 
 
+def start_collector(
+    spark: SparkSession,
+    frames: DataFrame,
+    markets: DataFrame,
+    run: CollectorRun,
+    every: str = "5 seconds",
+    query_name: str | None = None,
+):
+    """Start the collector as a long-running query with a ``every`` processing-time trigger.
+
+    Returns the running ``StreamingQuery``.  To stop without losing
+    accepted frames, call ``processAllAvailable()`` then ``stop()``, and
+    ``record_batches(spark, run, query.recentProgress)`` to keep the counts;
+    a later start with the same ``run`` resumes from the checkpoint.
+    """
+    writer = _log_writer(_counted(frames, markets), run, query_name).trigger(processingTime=every)
+    return writer.start()
+
+
 def read_log(spark: SparkSession, run: CollectorRun) -> DataFrame:
     """The trade log as committed by the file sink (uncommitted files are ignored)."""
     if run.log_format == "json":

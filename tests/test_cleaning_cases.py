@@ -186,3 +186,21 @@ def test_dollar_label(spark):
 
     df = spark.createDataFrame([(1234567.5,), (-2500.4,), (float("nan"),), (None,), (0.5,)], "v double")
     assert [r[0] for r in df.select(dollar_label("v")).collect()] == ["$1,234,568", "$-2,500", None, None, "$0"]
+
+
+def test_jobs_pin_utc_whatever_the_session_zone(spark):
+    import os
+
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR not set")
+    from tapeworks.plans import trade_reports
+
+    tables = os.path.join(root, "sf0.001")
+    want = sorted(tuple(r) for r in trade_reports.ohlcv_hourly(spark, tables).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted(tuple(r) for r in trade_reports.ohlcv_hourly(spark, tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

@@ -86,3 +86,17 @@ def test_stream_dedup_drops_repeated_deliveries(spark):
     out = spark.read.parquet(f"{root}/out")
     assert out.count() == out.select("symbol", "trade_id").distinct().count()
     assert out.count() == live.typed_stream_trades(frames.decode_messages(data)).dropDuplicates(["symbol", "trade_id"]).count()
+
+
+def test_long_running_collector_drains_before_stopping(spark):
+    root = tempfile.mkdtemp(prefix="collector-live-")
+    landing = f"{root}/landing"
+    data = _frames(spark, 0, 30)
+    data.write.parquet(landing)
+    run = collector.CollectorRun(f"{root}/log", f"{root}/ck", f"{root}/counts")
+    query = collector.start_collector(spark, collector.frame_stream(spark, landing), _markets(spark), run, every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    collector.record_batches(spark, run, query.recentProgress)
+    assert collector.read_log(spark, run).count() == collector.trade_log_rows(data, _markets(spark)).count()
+    assert collector.batch_counts(spark, run).collect()[-1].total_written == collector.read_log(spark, run).count()
