@@ -183,17 +183,30 @@ def cleaning_audit(raw: DataFrame, keys=TRADE_ID_KEY) -> DataFrame:
 
 
 def duplicate_trades(raw: DataFrame) -> DataFrame:
-    """Trade ids seen in more than one row, with how many pairs and price texts their copies carry."""
-    return (
-        raw.filter(F.col("trade_id").isNotNull())
-        .groupBy("trade_id")
+    """Trade ids seen in more than one row, with how many pairs and price texts their copies carry.
+
+    Repeated ids are a few percent of all ids, so they are found first with
+    a narrow partial aggregate; only their rows are then joined back and
+    counted distinctly.  Expanding every raw row for the two distinct
+    counts would shuffle each row three times over.
+    """
+    narrow = raw.filter(F.col("trade_id").isNotNull()).select("trade_id", "symbol", "price", "arrival")
+    per_id = (
+        narrow.groupBy("trade_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.count_distinct("price").alias("price_texts"),
             F.min("arrival").alias("first_arrival"),
             F.max("arrival").alias("last_arrival"),
         )
         .filter(F.col("copies") > 1)
+    )
+    repeated = narrow.join(per_id.select("trade_id"), "trade_id", "left_semi")
+    kinds = repeated.groupBy("trade_id").agg(
+        F.count_distinct("symbol").alias("symbols"),
+        F.count_distinct("price").alias("price_texts"),
+    )
+    return (
+        per_id.join(kinds, "trade_id")
+        .select("trade_id", "copies", "symbols", "price_texts", "first_arrival", "last_arrival")
         .orderBy("trade_id")
     )
