@@ -22,6 +22,7 @@ from tapeworks.functions.parsing import (
     epoch_millis_to_timestamp,
     rfc3339_to_timestamp,
 )
+from tapeworks.operators.rows import rows_where
 from tapeworks.schemas import TRADE_FIELDS
 
 TRADE_ID_KEY = ("trade_id",)
@@ -102,6 +103,24 @@ def clean_trades(
     sort for callers that aggregate the result, where order is irrelevant
     and a sort would cost a full range shuffle.
     """
-    cleaned = filter_positive(drop_null_trades(cast_trade_types(keep_first(raw, keys), strict)))
-    cleaned = cleaned.select(*TRADE_FIELDS)
+    # A row with a null key never survives the null step, and its key group
+    # is its own, so dropping it first keeps it out of the dedup shuffle.
+    keyed = raw.filter(_all_not_null(keys))
+    cleaned = finish_cleaning(cast_trade_types(keep_first(keyed, keys), strict))
     return cleaned.orderBy(*time_order(keys)) if sort else cleaned
+
+
+def finish_cleaning(typed: DataFrame) -> DataFrame:
+    """Null removal and the positivity filter on typed rows, as the seven trade fields.
+
+    The tests read the typed columns once (see ``rows_where``) instead of
+    re-parsing the raw text for each test.
+    """
+    return rows_where(typed, no_null_fields() & valid_trade(), [F.col(c) for c in TRADE_FIELDS])
+
+
+def _all_not_null(cols: Sequence[str]):
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond

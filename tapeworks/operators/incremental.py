@@ -18,10 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeworks.operators import cleaning
-from tapeworks.schemas import TRADE_FIELDS
 from tapeworks.sources.files import write_parquet
 
 
@@ -69,9 +67,7 @@ def merge_slice(table: CleanTable, newer: DataFrame) -> CleanTable:
     seen = table.seen(spark)
     first = cleaning.keep_first(newer)
     unseen = first.join(seen, first["trade_id"].eqNullSafe(seen["trade_id"]), "left_anti")
-    fresh = cleaning.filter_positive(cleaning.drop_null_trades(cleaning.cast_trade_types(unseen))).select(
-        *TRADE_FIELDS
-    )
+    fresh = cleaning.finish_cleaning(cleaning.cast_trade_types(unseen))
     merged = CleanTable(table.root, table.version + 1)
     write_parquet(table.trades(spark).unionByName(fresh), merged.table_dir)
     write_parquet(seen.unionByName(_seen_ids(newer)).distinct(), merged.seen_dir)

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.operators.rows import rows_where
+
 STRING = "string"
 INTEGER = "integer"
 BOOLEAN = "boolean"
@@ -124,15 +126,3 @@ def with_decoded(df: DataFrame, text: str, fields: tuple[Field, ...], out: str =
     decoded = F.struct(*values, F.col("_obj").alias("_object"), ok.alias("_kinds_ok"))
     helpers = ["_v", "_obj"] + [f"_k_{f.name}" for f in fields]
     return staged.withColumn(out, decoded).drop(*helpers)
-
-
-def rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
-    """``df.filter(keep).select(*columns)`` without re-parsing messages in the filter.
-
-    A plain filter over decoded fields is pushed below the decoding
-    projections, and substituting the field definitions into the predicate
-    would parse each message once per referenced field.  Emitting the kept
-    rows from a generator keeps the test on top of the already computed
-    columns: each message is parsed exactly once.
-    """
-    return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
