@@ -7,7 +7,6 @@ the same tables, for its tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeworks.session import read_table, use_utc
 from tapeworks.sources import frames as frame_ops

@@ -20,8 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.operators.rows import rows_where
-
 STRING = "string"
 INTEGER = "integer"
 BOOLEAN = "boolean"

@@ -15,16 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.operators.rows import rows_where
 from tapeworks.sources.json_fields import (
     BOOLEAN,
     INTEGER,
     STRING,
     TEXT_OR_NUMBER,
     Field,
-    with_decoded,
     is_number_kind,
     parsed,
-    rows_where,
+    with_decoded,
 )
 
 # Keys of a log record, in the collector's order, and their kinds.
