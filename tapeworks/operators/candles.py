@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.ordering import trade_order_key
@@ -74,3 +74,24 @@ def busiest_symbol(trades: DataFrame) -> str | None:
         .first()
     )
     return None if row is None else row[0]
+
+
+def candle_gaps(bars: DataFrame, bucket: str = "minute", width_seconds: int = 60) -> DataFrame:
+    """Per pair: candles, empty buckets between its first and last candle, and the longest run of them.
+
+    Works on a candle table (one row per pair and non-empty bucket), so the
+    window per pair spans at most one row per bucket of the period, not
+    the trades.
+    """
+    secs = F.unix_seconds(F.col(bucket).cast("timestamp"))
+    prev = F.lag(secs).over(Window.partitionBy("symbol").orderBy(bucket))
+    stepped = bars.select("symbol", secs.alias("_t"), ((secs - prev) / width_seconds - 1).alias("_gap"))
+    return (
+        stepped.groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("candles"),
+            ((F.max("_t") - F.min("_t")) / width_seconds + 1 - F.count(F.lit(1))).cast("bigint").alias("empty_buckets"),
+            F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_gap"),
+        )
+        .orderBy("symbol")
+    )

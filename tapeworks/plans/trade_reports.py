@@ -390,3 +390,16 @@ SELECT symbol, count(*) AS trades,
        count(*) FILTER (WHERE epoch_ms(collected_at) - epoch_ms(timestamp) > 60000) AS late_trades,
        count(*) FILTER (WHERE epoch_ms(collected_at) - epoch_ms(timestamp) > 60000) / count(*) AS late_share
 FROM clean GROUP BY symbol ORDER BY symbol""")
+
+
+def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, how sparse its minute candles are: empty minutes and the longest gap."""
+    return candles.candle_gaps(candles.ohlcv(cleaned(spark, tables_dir), unit="minute"))
+
+
+CANDLE_GAPS_SQL = _with_clean("""
+, m AS (SELECT DISTINCT symbol, epoch(date_trunc('minute', timestamp)) AS t FROM clean),
+g AS (SELECT symbol, t, (t - lag(t) OVER (PARTITION BY symbol ORDER BY t)) / 60 - 1 AS gap FROM m)
+SELECT symbol, count(*) AS candles, CAST((max(t) - min(t)) / 60 + 1 - count(*) AS BIGINT) AS empty_buckets,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM g GROUP BY symbol ORDER BY symbol""")

@@ -10,11 +10,14 @@ schema-less reader would settle on.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.operators.profiling import profile_describe
+from tapeworks.operators.ranking import with_global_position
 from tapeworks.operators.rows import rows_where
 from tapeworks.sources.json_fields import (
     BOOLEAN,
@@ -179,8 +182,6 @@ def import_report(lines: DataFrame) -> ImportReport:
     The inferred schema (one row per key) is the only thing brought to the
     driver; it types the columns of the parsed lines.
     """
-    from tapeworks.operators.profiling import profile_describe
-
     schema_rows = [(r.column_name, r.data_type) for r in infer_schema(lines).collect()]
     typed = typed_by_inference(lines, schema_rows)
     return ImportReport(
@@ -188,3 +189,27 @@ def import_report(lines: DataFrame) -> ImportReport:
         preview=typed.orderBy("line_id").limit(5),
         describe=profile_describe(typed.drop("line_id")),
     )
+
+
+def read_log_files(spark, path: str) -> DataFrame:
+    """The collector's JSON-lines files under ``path`` as log lines.
+
+    Returns ``line_id`` (1, 2, ... in log order), ``file_name`` (relative
+    to ``path``) and ``line``.  Log order is file name order (one file per
+    collector and UTC day), then line order within a file: each file split
+    is read in order, so ``(file, split start, read position)`` sorts the
+    lines exactly, and the sorted lines are numbered without a global
+    window.  A missing path is an error.
+    """
+    root = path.rstrip("/") + "/"
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    located = text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_read"),
+        F.col("value").alias("line"),
+    )
+    ordered = located.orderBy("_path", "_start", "_read")
+    numbered = with_global_position(ordered, "line_id")
+    prefix = F.regexp_replace(F.col("_path"), r"^.*?" + re.escape(root.split("://")[-1]), "")
+    return numbered.select("line_id", prefix.alias("file_name"), "line")

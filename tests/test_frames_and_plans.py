@@ -145,3 +145,20 @@ def test_import_report_types_columns_by_inference(spark):
     assert described["timestamp"].mean == 6.0 and described["timestamp"].q50 in ("5", "7")
     assert described["price"].min == "1.0" and described["price"].max == "2.5"
     assert {r.column_name: r.row_count for r in report.profile.collect()}["symbol"] == 2
+
+
+def test_log_files_are_numbered_in_file_then_line_order(spark, tmp_path):
+    # Log files made up for the test: two days, the later one written first.
+    folder = tmp_path / "log" / "collector-00"
+    folder.mkdir(parents=True)
+    (folder / "trades-2026-04-07.jsonl").write_text("".join(f'{{"n":{100 + i}}}\n' for i in range(500)))
+    (folder / "trades-2026-04-06.jsonl").write_text("".join(f'{{"n":{i}}}\n' for i in range(700)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = trade_log.read_log_files(spark, str(tmp_path / "log")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line_id for r in lines] == list(range(1, 1201))
+    assert lines[0].file_name == "collector-00/trades-2026-04-06.jsonl"
+    assert [r.line for r in lines[:700]] == [f'{{"n":{i}}}' for i in range(700)]
+    assert [r.line for r in lines[700:]] == [f'{{"n":{100 + i}}}' for i in range(500)]
