@@ -249,3 +249,16 @@ WITH v AS (SELECT symbol, count(*) AS trade_count, round(sum(price * quantity),
 SELECT symbol, trade_count, volume_usd, total_qty, {_LABEL_SQL} AS label,
        trade_count / sum(trade_count) OVER () AS share
 FROM v ORDER BY volume_usd DESC NULLS LAST, symbol"""
+
+
+def sql_buy_sell_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The buy/sell report of the SQL set, as Spark SQL over the stored trades."""
+    trades = ticks(spark, tables_dir)
+    return spark.sql(BUY_SELL_REPORT, trades=trades)
+
+
+def sql_ohlcv_symbol(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
+    """The one-pair minute candle report of the SQL set (by default the busiest pair)."""
+    trades = ticks(spark, tables_dir)
+    symbol = symbol if symbol is not None else candles.busiest_symbol(trades)
+    return spark.sql(MINUTE_CANDLES_REPORT, args={"symbol": symbol}, trades=trades)

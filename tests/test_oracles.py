@@ -42,16 +42,29 @@ CASES = [
     ("volume_comparison", tick_reports.volume_comparison, tick_reports.VOLUME_COMPARISON_SQL),
     ("trade_share", tick_reports.trade_share, tick_reports.TRADE_SHARE_SQL),
     ("profile_nulls", tick_reports.profile_nulls, tick_reports.PROFILE_NULLS_SQL),
+    ("sql_trade_reports", tick_reports.sql_trade_reports, tick_reports.SYMBOL_TURNOVER_SQL),
+    ("sql_buy_sell_balance", tick_reports.sql_buy_sell_balance, tick_reports.BUY_SELL_BALANCE_SQL),
+    ("sql_ohlcv_symbol", tick_reports.sql_ohlcv_symbol, tick_reports.OHLCV_SYMBOL_SQL),
+    ("chart_datasets", tick_reports.chart_datasets, tick_reports.CHART_DATASETS_SQL),
 ]
 
 # Rounded outputs may differ by one unit in the last place between the two
 # engines' rounding of binary doubles; those columns get a looser bound.
-ROUNDED = {"symbol_turnover", "buy_sell_balance", "ohlcv_symbol", "volume_comparison"}
+ROUNDED = {
+    "symbol_turnover",
+    "buy_sell_balance",
+    "ohlcv_symbol",
+    "volume_comparison",
+    "sql_trade_reports",
+    "sql_buy_sell_balance",
+    "sql_ohlcv_symbol",
+    "chart_datasets",
+}
 
 
 # Open and close may come from any row at the first or last place when
 # several rows share it; those two columns are checked separately.
-TIED_PLACES = {"ohlcv_symbol": (1, 4)}
+TIED_PLACES = {"ohlcv_symbol": (1, 4), "sql_ohlcv_symbol": (1, 4)}
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
