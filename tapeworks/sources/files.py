@@ -18,8 +18,8 @@ from tapeworks.schemas import CLEAN, CLEAN_JSON_TIME_READ, CLEAN_JSON_TIME_WRITE
 from tapeworks.session import UTC, conf_set
 
 
-def write_clean_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write cleaned trades as JSON lines in the cleaned format."""
+def write_clean_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write cleaned trades as JSON lines in the cleaned format (to a new folder by default)."""
     (
         df.write.mode(mode)
         .option("timestampFormat", CLEAN_JSON_TIME_WRITE)
@@ -44,10 +44,14 @@ def write_parquet(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     compression: str = "snappy",
 ) -> None:
-    """Write Parquet with microsecond timestamps (which carry min/max statistics)."""
+    """Write Parquet with microsecond timestamps (which carry min/max statistics).
+
+    By default the folder must not exist yet, so no earlier data is ever
+    replaced; pass ``mode`` to append or overwrite deliberately.
+    """
     with conf_set(df.sparkSession, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
         writer = df.write.mode(mode).option("compression", compression)
         if partition_by:

@@ -7,11 +7,14 @@ how late a trade may arrive and so how long state is kept.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.ordering import trade_order_key
 from tapeworks.functions.parsing import decimal_text_to_double
+from tapeworks.session import is_directory
 from tapeworks.sources.frames import decode_messages
 
 
@@ -29,12 +32,14 @@ def run_symbol_totals(
 ) -> DataFrame:
     """Keep running totals while frames stream in; return the totals after the input drained.
 
-    Each micro-batch rewrites the complete totals table in ``snapshot_dir``
-    (idempotent per batch, so a replayed batch leaves the same result).
+    Each micro-batch writes the complete totals table to a new folder
+    ``batch_id=N/attempt=<id>`` under ``snapshot_dir``: nothing is ever
+    replaced, and a replayed batch writes an identical copy beside the
+    first.  The result is the latest batch's first attempt.
     """
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_dir)
+        batch.write.parquet(f"{snapshot_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         symbol_totals(decode_messages(frames))
@@ -45,9 +50,20 @@ def run_symbol_totals(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(
-        "symbol string, trades bigint, first_trade_ms bigint, last_trade_ms bigint"
-    ).parquet(snapshot_dir)
+    return latest_snapshot(spark, snapshot_dir)
+
+
+def latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The totals written by the last completed batch (one attempt of it); empty if none ran."""
+    schema = "symbol string, trades bigint, first_trade_ms bigint, last_trade_ms bigint"
+    if not is_directory(spark, snapshot_dir):
+        return spark.createDataFrame([], schema)
+    snaps = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(snapshot_dir)
+    last = snaps.select(F.max("batch_id")).scalar()
+    first_attempt = snaps.filter(F.col("batch_id") == last).select(F.min("attempt")).scalar()
+    return snaps.filter((F.col("batch_id") == last) & (F.col("attempt") == first_attempt)).select(
+        "symbol", "trades", "first_trade_ms", "last_trade_ms"
+    )
 
 
 def typed_stream_trades(decoded: DataFrame) -> DataFrame:
