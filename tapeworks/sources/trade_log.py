@@ -108,40 +108,49 @@ def _inferred_type(kinds):
     )
 
 
-def infer_schema(lines: DataFrame) -> DataFrame:
-    """Per key of the object lines: its inferred type and the number of lines holding it.
+def key_kind_counts(lines: DataFrame) -> DataFrame:
+    """Per key of the object lines: lines holding it, non-null values, booleans, integers, numbers.
 
     One pass: keys are exploded and counted with partial aggregation, so
     the shuffle carries a few counters per key and map task.
     """
-    kv = key_values(lines)
     kind = F.col("kind")
-    agg = kv.groupBy("column_name").agg(
+    return key_values(lines).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("lines_present"),
         F.count_if(kind != "VOID").alias("non_null"),
         F.count_if(kind == "BOOLEAN").alias("booleans"),
         F.count_if(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")).alias("integers"),
         F.count_if(is_number_kind(kind)).alias("numbers"),
     )
+
+
+def _with_type(counts: DataFrame) -> DataFrame:
     flags = {c: F.col(c) for c in ("non_null", "booleans", "integers", "numbers")}
-    return agg.select(
-        "column_name", _inferred_type(flags).alias("data_type"), F.col("lines_present").cast("bigint")
-    ).orderBy("column_name")
+    return counts.withColumn("data_type", _inferred_type(flags))
+
+
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """Per key of the object lines: its inferred type and the number of lines holding it."""
+    return (
+        _with_type(key_kind_counts(lines))
+        .select("column_name", "data_type", F.col("lines_present").cast("bigint"))
+        .orderBy("column_name")
+    )
 
 
 def raw_import_profile(lines: DataFrame) -> DataFrame:
-    """Per inferred column: type, parsed-line count, null count and share, has-nulls flag."""
-    schema = infer_schema(lines)
+    """Per inferred column: type, parsed-line count, null count and share, has-nulls flag.
+
+    A key is null on a parsed line when it is missing or JSON null, so its
+    null count is the parsed lines less its non-null values, both from the
+    same pass as the type.
+    """
     parsed_lines = object_lines(lines).select(F.count(F.lit(1))).scalar()
-    kv = key_values(lines)
-    present = kv.filter(F.col("kind") != "VOID").groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_filled")
-    )
-    out = schema.join(present, "column_name", "left").select(
+    out = _with_type(key_kind_counts(lines)).select(
         "column_name",
         "data_type",
         parsed_lines.alias("row_count"),
-        (parsed_lines - F.coalesce(F.col("_filled"), F.lit(0))).alias("null_count"),
+        (parsed_lines - F.col("non_null")).alias("null_count"),
     )
     pct = F.round(F.try_divide(F.col("null_count") * F.lit(100.0), F.col("row_count")), 1)
     return out.select(
