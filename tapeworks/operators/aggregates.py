@@ -148,3 +148,23 @@ def symbol_vwap(clean: DataFrame) -> DataFrame:
         .withColumn("vwap", F.col("notional") / F.col("total_quantity"))
         .orderBy("symbol")
     )
+
+
+def hourly_activity(clean: DataFrame) -> DataFrame:
+    """Per pair and UTC hour: trades, buy and sell counts, size and notional.
+
+    The intraday profile of each pair's activity, used to choose candle
+    widths and to spot the hours when a pair trades at all.
+    """
+    sell = F.col("is_buyer_maker")
+    return (
+        clean.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.count_if(~sell | sell.isNull()).alias("buys"),
+            F.count_if(sell).alias("sells"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum(notional()).alias("notional"),
+        )
+        .orderBy("symbol", "hour")
+    )

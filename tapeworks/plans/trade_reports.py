@@ -403,3 +403,15 @@ g AS (SELECT symbol, t, (t - lag(t) OVER (PARTITION BY symbol ORDER BY t)) / 60
 SELECT symbol, count(*) AS candles, CAST((max(t) - min(t)) / 60 + 1 - count(*) AS BIGINT) AS empty_buckets,
        CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
 FROM g GROUP BY symbol ORDER BY symbol""")
+
+
+def symbol_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades, buys, sells, size and notional per pair and UTC hour of the cleaned trades."""
+    return aggregates.hourly_activity(cleaned(spark, tables_dir))
+
+
+SYMBOL_HOURLY_ACTIVITY_SQL = _with_clean("""
+SELECT symbol, date_trunc('hour', timestamp) AS hour, count(*) AS trades,
+       count(*) FILTER (WHERE NOT is_buyer_maker) AS buys, count(*) FILTER (WHERE is_buyer_maker) AS sells,
+       sum(quantity) AS total_quantity, sum(price * quantity) AS notional
+FROM clean GROUP BY ALL ORDER BY symbol, hour""")
