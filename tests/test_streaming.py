@@ -100,3 +100,37 @@ def test_long_running_collector_drains_before_stopping(spark):
     collector.record_batches(spark, run, query.recentProgress)
     assert collector.read_log(spark, run).count() == collector.trade_log_rows(data, _markets(spark)).count()
     assert collector.batch_counts(spark, run).collect()[-1].total_written == collector.read_log(spark, run).count()
+
+
+def test_live_candles_equal_batch_candles_for_closed_minutes(spark):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tapeworks.plans import stream_jobs
+    from tapeworks.session import read_table
+
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR not set")
+    tables = os.path.join(root, "sf0.01")
+    live_rows = stream_jobs.live_candles_stream(spark, tables)
+    markets = read_table(spark, tables, "markets")
+    trades = live.typed_stream_trades(collector.trade_log_rows(read_table(spark, tables, "wire_messages"), markets))
+    unique = trades.dropDuplicates(["symbol", "trade_id"])
+    from tapeworks.operators import candles
+
+    batch = candles.ohlcv(unique.withColumnRenamed("event_time", "timestamp"), unit="minute")
+    got = {(r.symbol, r.minute): tuple(r)[2:] for r in live_rows.collect()}
+    want = {(r.symbol, r.minute): tuple(r)[2:] for r in batch.collect()}
+    assert got, "the stream closed no minute"
+    # Sums may differ in the last bit with the order of addition.
+    for k, v in got.items():
+        assert want[k] == pytest.approx(v, rel=1e-12), k
+    # Every minute that ended before the watermark (latest trade time less the delay) was emitted.
+    latest = unique.agg(F.max("event_time")).first()[0]
+    import datetime as dt
+
+    closed = {k for k in want if k[1] + dt.timedelta(minutes=1) <= latest - dt.timedelta(hours=7)}
+    assert closed <= set(got)
