@@ -11,7 +11,7 @@ sum of prices is called ``price_sum``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.labels import dollar_label, notional, trade_side
@@ -103,10 +103,10 @@ def volume_comparison(trades: DataFrame) -> DataFrame:
 def with_share(per_symbol: DataFrame, count_col: str = "trade_count") -> DataFrame:
     """Add ``share`` = a row's count over the sum of all counts.
 
-    The window spans the per-pair table only (one row per pair), never the
-    trades themselves.
+    The total is a scalar subquery (a partial-aggregated sum), so no task
+    ever holds the whole per-pair table.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
+    total = per_symbol.select(F.sum(count_col)).scalar()
     return per_symbol.withColumn("share", F.col(count_col) / total)
 
 

@@ -170,12 +170,12 @@ FROM t GROUP BY column_name ORDER BY column_name"""
 RAW_IMPORT_PROFILE_SQL = f"""
 WITH s AS ({INFER_RAW_SCHEMA_SQL.replace(' ORDER BY column_name', '')}),
 o AS (SELECT line FROM trade_lines WHERE coalesce(try(json_type(line)) = 'OBJECT', false)),
-n AS (SELECT count(*) AS row_count FROM o),
 kv AS (SELECT unnest(json_keys(line)) AS column_name, line FROM o),
 f AS (SELECT column_name, count(*) FILTER (WHERE json_type(line, '$."' || column_name || '"') <> 'NULL') AS filled
-      FROM kv GROUP BY column_name)
-SELECT s.column_name, s.data_type, n.row_count, n.row_count - coalesce(f.filled, 0) AS null_count,
-       CASE WHEN n.row_count = 0 THEN NULL
-            ELSE round(100.0 * (n.row_count - coalesce(f.filled, 0)) / n.row_count, 1) END AS null_pct,
-       n.row_count - coalesce(f.filled, 0) > 0 AS has_nulls
-FROM s CROSS JOIN n LEFT JOIN f ON f.column_name = s.column_name ORDER BY s.column_name"""
+      FROM kv GROUP BY column_name),
+r AS (SELECT s.column_name, s.data_type, (SELECT count(*) FROM o) AS row_count, coalesce(f.filled, 0) AS filled
+      FROM s LEFT JOIN f ON f.column_name = s.column_name)
+SELECT column_name, data_type, row_count, row_count - filled AS null_count,
+       CASE WHEN row_count = 0 THEN NULL ELSE round(100.0 * (row_count - filled) / row_count, 1) END AS null_pct,
+       row_count - filled > 0 AS has_nulls
+FROM r ORDER BY column_name"""

@@ -30,6 +30,9 @@ from tapeworks.sources.json_fields import (
     with_decoded,
 )
 
+# Most distinct keys typed as columns by ``import_report``.
+MAX_COLUMNS = 10_000
+
 # Keys of a log record, in the collector's order, and their kinds.
 LOG_FIELDS = (
     Field("symbol", "symbol", STRING),
@@ -191,7 +194,9 @@ def import_report(lines: DataFrame) -> ImportReport:
     The inferred schema (one row per key) is the only thing brought to the
     driver; it types the columns of the parsed lines.
     """
-    schema_rows = [(r.column_name, r.data_type) for r in infer_schema(lines).collect()]
+    schema_rows = [(r.column_name, r.data_type) for r in infer_schema(lines).limit(MAX_COLUMNS + 1).collect()]
+    if len(schema_rows) > MAX_COLUMNS:
+        raise ValueError(f"the log has more than {MAX_COLUMNS} distinct keys; not a table to type")
     typed = typed_by_inference(lines, schema_rows)
     return ImportReport(
         profile=raw_import_profile(lines),

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapeworks.operators.joins import join_small
 from tapeworks.schemas import FRAME, RAW_WITH_ARRIVAL
 from tapeworks.session import conf_set
 from tapeworks.sources.frames import decode_messages
@@ -54,15 +55,18 @@ def watched_symbols(markets: DataFrame) -> DataFrame:
 def keep_watched(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Keep trades whose upper-cased symbol is a watched pair.
 
-    The pair table is small and bounded: its size is checked, and a list
-    of up to ``INLINE_SYMBOL_LIMIT`` symbols becomes a literal set test.
+    The pair table's size is checked first: a list of up to
+    ``INLINE_SYMBOL_LIMIT`` symbols becomes a literal set test; a larger one
+    is a semi-join, broadcast only within the broadcast row bound.
     """
     watched = watched_symbols(markets)
-    if markets.count() <= INLINE_SYMBOL_LIMIT:
+    rows = markets.count()
+    if rows <= INLINE_SYMBOL_LIMIT:
         symbols = [r[0] for r in watched.collect()]
         return trades.filter(F.upper("symbol").isin(symbols))
     keyed = trades.withColumn("_sym", F.upper("symbol"))
-    return keyed.join(F.broadcast(watched.withColumnRenamed("symbol", "_sym")), "_sym", "left_semi").drop("_sym")
+    pairs = watched.withColumnRenamed("symbol", "_sym")
+    return join_small(keyed, pairs, "_sym", "left_semi", small_rows=rows).drop("_sym")
 
 
 def trade_log_rows(frames: DataFrame, markets: DataFrame) -> DataFrame:
