@@ -15,6 +15,7 @@ key/value pairs, because quotes inside JSON strings are escaped.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -85,8 +86,6 @@ def _written_number(text: Column, key: str, v: Column) -> Column:
     the parsed value's own text is the fallback.  Plain string functions,
     so the projection stays in whole-stage code generation.
     """
-    import re
-
     pattern = r'[{,]\s*"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
     first = F.regexp_extract(text, pattern, 1)
     same = first.cast("double") == F.try_variant_get(v, _path(key), "double")
