@@ -136,7 +136,11 @@ def run_collector(
     completed batch's appended row count is added to ``run.counts_dir``.
     """
     writer = _log_writer(_counted(frames, markets), run, query_name).trigger(availableNow=True)
-    with conf_set(spark, spark__sql__streaming__numRecentProgressUpdates="100000"):
+    with conf_set(
+        spark,
+        spark__sql__streaming__numRecentProgressUpdates="100000",
+        spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS",
+    ):
         query = writer.start()
     query.awaitTermination()
     record_batches(spark, run, query.recentProgress)
@@ -159,7 +163,8 @@ def start_collector(
     a later start with the same ``run`` resumes from the checkpoint.
     """
     writer = _log_writer(_counted(frames, markets), run, query_name).trigger(processingTime=every)
-    return writer.start()
+    with conf_set(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
+        return writer.start()
 
 
 def read_log(spark: SparkSession, run: CollectorRun) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.ordering import trade_order_key
 from tapeworks.functions.parsing import decimal_text_to_double
-from tapeworks.session import is_directory
+from tapeworks.session import conf_set, is_directory
 from tapeworks.sources.frames import decode_messages
 
 
@@ -41,14 +41,15 @@ def run_symbol_totals(
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(f"{snapshot_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-    query = (
+    writer = (
         symbol_totals(decode_messages(frames))
         .writeStream.outputMode("complete")
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    with conf_set(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
+        query = writer.start()
     query.awaitTermination()
     return latest_snapshot(spark, snapshot_dir)
 
@@ -118,13 +119,18 @@ def live_candles(trades: DataFrame, delay: str = "7 hours", width: str = "1 minu
 
 
 def run_to_parquet(stream: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append") -> None:
-    """Drain ``stream`` into Parquet files under ``out_dir`` and stop."""
-    query = (
+    """Drain ``stream`` into Parquet files under ``out_dir`` and stop.
+
+    Timestamps are written as microseconds, which carry column statistics;
+    a stream takes its settings when it starts.
+    """
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode(mode)
         .trigger(availableNow=True)
-        .start()
     )
+    with conf_set(stream.sparkSession, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
+        query = writer.start()
     query.awaitTermination()
