@@ -8,9 +8,11 @@ Because keep-first dedup only ever keeps the earliest copy of an id, the
 merged table equals cleaning the whole log at once, provided the slices
 are merged in arrival order.
 
-Each merge writes a new version folder (table and seen ids), so a failed
-merge leaves the previous version intact and readers never see a half
-merge.
+Storage is append-only: merge ``k`` writes its new rows to ``trades/v<k>``
+and its newly seen ids to ``seen_ids/v<k>``, and the table is the union of
+the increments up to its version.  A merge therefore writes only what it
+adds, a failed merge leaves the earlier versions intact, and readers of a
+version never see a half merge.
 """
 
 from __future__ import annotations
@@ -25,24 +27,19 @@ from tapeworks.sources.files import write_parquet
 
 @dataclass
 class CleanTable:
-    """A stored version of the cleaned table and of the ids it has seen."""
+    """Version ``version`` of the cleaned table and of the ids it has seen."""
 
     root: str
     version: int
 
-    @property
-    def table_dir(self) -> str:
-        return f"{self.root}/v{self.version}/trades"
-
-    @property
-    def seen_dir(self) -> str:
-        return f"{self.root}/v{self.version}/seen_ids"
+    def _parts(self, kind: str) -> list[str]:
+        return [f"{self.root}/{kind}/v{i}" for i in range(self.version + 1)]
 
     def trades(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table_dir)
+        return spark.read.parquet(*self._parts("trades"))
 
     def seen(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.seen_dir)
+        return spark.read.parquet(*self._parts("seen_ids"))
 
 
 def _seen_ids(raw: DataFrame) -> DataFrame:
@@ -51,16 +48,15 @@ def _seen_ids(raw: DataFrame) -> DataFrame:
 
 def start_clean_table(raw: DataFrame, root: str) -> CleanTable:
     """Clean a first slice of the raw log and store it as version 0."""
-    table = CleanTable(root, 0)
-    write_parquet(cleaning.clean_trades(raw, sort=False), table.table_dir)
-    write_parquet(_seen_ids(raw), table.seen_dir)
-    return table
+    write_parquet(cleaning.clean_trades(raw, sort=False), f"{root}/trades/v0")
+    write_parquet(_seen_ids(raw), f"{root}/seen_ids/v0")
+    return CleanTable(root, 0)
 
 
 def merge_slice(table: CleanTable, newer: DataFrame) -> CleanTable:
     """Merge a newer raw slice into ``table`` by trade id; returns the new version.
 
-    The anti-join on seen ids uses null-safe equality, so a null id seen
+    The anti-joins on seen ids use null-safe equality, so a null id seen
     before also blocks later null-id rows, as whole-log dedup would.
     """
     spark = newer.sparkSession
@@ -68,7 +64,9 @@ def merge_slice(table: CleanTable, newer: DataFrame) -> CleanTable:
     first = cleaning.keep_first(newer)
     unseen = first.join(seen, first["trade_id"].eqNullSafe(seen["trade_id"]), "left_anti")
     fresh = cleaning.finish_cleaning(cleaning.cast_trade_types(unseen))
-    merged = CleanTable(table.root, table.version + 1)
-    write_parquet(table.trades(spark).unionByName(fresh), merged.table_dir)
-    write_parquet(seen.unionByName(_seen_ids(newer)).distinct(), merged.seen_dir)
-    return merged
+    ids = _seen_ids(newer)
+    new_ids = ids.join(seen, ids["trade_id"].eqNullSafe(seen["trade_id"]), "left_anti")
+    version = table.version + 1
+    write_parquet(fresh, f"{table.root}/trades/v{version}")
+    write_parquet(new_ids, f"{table.root}/seen_ids/v{version}")
+    return CleanTable(table.root, version)

@@ -204,3 +204,22 @@ def test_jobs_pin_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_merging_slices_in_arrival_order_equals_cleaning_at_once(spark, raw):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tapeworks.operators import incremental
+
+    root = tempfile.mkdtemp(prefix="clean-table-")
+    table = incremental.start_clean_table(raw.filter(F.col("arrival") <= 3), f"{root}/t")
+    table = incremental.merge_slice(table, raw.filter((F.col("arrival") > 3) & (F.col("arrival") <= 8)))
+    table = incremental.merge_slice(table, raw.filter(F.col("arrival") > 8))
+    got = sorted(tuple(r) for r in table.trades(spark).collect())
+    want = sorted(tuple(r) for r in cleaning.clean_trades(raw, sort=False).collect())
+    assert got == want
+    # id 6 was first seen with a zero price (dropped); its valid later copy stays out
+    assert 6 not in {r[1] for r in got}
+    assert table.seen(spark).count() == raw.select("trade_id").distinct().count()
