@@ -15,7 +15,14 @@ from tapeworks.sources.frames import decode_messages
 from tapeworks.streaming import collector, live
 
 
-def frames_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files taken per micro-batch: a drain over a large landing folder runs as
+# many bounded batches instead of one batch holding every file.
+FILES_PER_BATCH = 256
+
+
+def frames_stream(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     use_utc(spark)
     folder, glob = stream_location(spark, tables_dir, "wire_messages")
     return collector.frame_stream(spark, folder, glob, max_files_per_trigger)
