@@ -69,7 +69,7 @@ def drop_null_trades(df: DataFrame) -> DataFrame:
 
 def filter_positive(df: DataFrame) -> DataFrame:
     """Keep ``price > 0 AND quantity > 0``; null fails and NaN passes."""
-    return df.filter((F.col("price") > 0) & (F.col("quantity") > 0))
+    return df.filter(valid_trade())
 
 
 def valid_trade(price="price", quantity="quantity"):
@@ -79,10 +79,7 @@ def valid_trade(price="price", quantity="quantity"):
 
 def no_null_fields():
     """True when none of the seven trade fields is null."""
-    cond = F.lit(True)
-    for name in TRADE_FIELDS:
-        cond = cond & F.col(name).isNotNull()
-    return cond
+    return _all_not_null(TRADE_FIELDS)
 
 
 def time_order(keys: Sequence[str] = TRADE_ID_KEY) -> list:

@@ -12,6 +12,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeworks.functions.labels import trade_side
 from tapeworks.functions.parsing import decimal_text_to_double, rfc3339_to_timestamp
@@ -223,3 +224,48 @@ def test_merging_slices_in_arrival_order_equals_cleaning_at_once(spark, raw):
     # id 6 was first seen with a zero price (dropped); its valid later copy stays out
     assert 6 not in {r[1] for r in got}
     assert table.seen(spark).count() == raw.select("trade_id").distinct().count()
+
+
+def test_rounding_is_half_away_from_zero_on_the_decimal_value(spark):
+    from tapeworks.operators import aggregates
+
+    # 2.5 and -2.5 are exact midpoints; 1.005 is stored just below its midpoint.
+    ticks = spark.createDataFrame(
+        [("A", 1, 2.5, 1.0), ("B", 2, -2.5, -1.0), ("C", 3, 1.005, 1.0)],
+        "symbol string, trade_id bigint, price double, quantity double",
+    ).withColumn("is_buyer_maker", F.lit(None).cast("boolean"))
+    out = {r.symbol: r for r in aggregates.volume_comparison(ticks).collect()}
+    assert out["A"].volume_usd == 2.5 and out["A"].label == "$2"
+    assert out["B"].volume_usd == 2.5
+    balance = {(r.symbol, r.side): r for r in aggregates.buy_sell_balance(ticks).collect()}
+    assert balance[("C", "buy")].avg_price == 1.005
+
+
+def test_whole_second_times_survive_the_cleaned_json_lines(spark, raw, tmp_path):
+    from tapeworks.sources import files
+
+    clean = cleaning.clean_trades(raw, sort=False)
+    folder = str(tmp_path / "clean")
+    files.write_clean_jsonl(clean, folder)
+    text = "".join(p.read_text() for p in (tmp_path / "clean").glob("part-*"))
+    assert '"timestamp":"2026-05-29 19:09:01.000"' in text and '"collected_at":"2026-05-29 19:10:05.000"' in text
+    back = files.read_clean_jsonl(spark, folder)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, clean.collect()))
+    # a reader also accepts times written without the millisecond part
+    (tmp_path / "short").mkdir()
+    (tmp_path / "short" / "part-0.json").write_text(
+        '{"symbol":"X","trade_id":1,"price":1.0,"quantity":1.0,"is_buyer_maker":true,'
+        '"timestamp":"2026-05-29 19:09:01","collected_at":"2026-05-29 19:10:05"}\n'
+    )
+    row = files.read_clean_jsonl(spark, str(tmp_path / "short")).collect()[0]
+    assert row.timestamp == dt.datetime(2026, 5, 29, 19, 9, 1)
+
+
+def test_existing_folders_are_never_replaced(spark, raw, tmp_path):
+    from tapeworks.sources import files
+
+    folder = str(tmp_path / "kept")
+    files.write_parquet(raw, folder)
+    with pytest.raises(Exception):
+        files.write_parquet(raw, folder)
+    assert spark.read.parquet(folder).count() == raw.count()
