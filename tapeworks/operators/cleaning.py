@@ -59,12 +59,13 @@ def cast_trade_types(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def drop_null_trades(df: DataFrame) -> DataFrame:
-    """Drop rows with a null in any of the seven trade fields.
+    """Drop rows with a null in any of the seven trade fields; other columns pass through.
 
     NaN is not null and stays; ``DataFrame.dropna`` would drop it too, so
-    the test is spelled out.
+    the test is spelled out.  It reads the typed columns once (see
+    ``rows_where``) rather than re-parsing raw text inside the filter.
     """
-    return df.filter(no_null_fields())
+    return rows_where(df, no_null_fields(), [F.col(f"`{c}`") for c in df.columns])
 
 
 def filter_positive(df: DataFrame) -> DataFrame:
