@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.schemas import RFC3339_SECONDS
-from tapeworks.sources.json_fields import BOOLEAN, INTEGER, STRING, TEXT_OR_NUMBER, Field
 from tapeworks.operators.rows import rows_where
+from tapeworks.sources.json_fields import BOOLEAN, INTEGER, STRING, TEXT_OR_NUMBER, Field
 from tapeworks.sources.json_fields import with_decoded as decode_fields
 
 # Wire keys of a trade frame and the raw field each one fills.
@@ -32,8 +31,31 @@ RAW_COLUMNS = ("arrival", "symbol", "trade_id", "price", "quantity", "is_buyer_m
 
 
 def collection_time_text(received_at: Column) -> Column:
-    """Receipt time floored to the second as ``yyyy-MM-ddTHH:mm:ssZ`` (UTC session)."""
-    return F.date_format(received_at, RFC3339_SECONDS)
+    """Receipt time floored to the second as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, in any session zone.
+
+    Built from epoch seconds with day and second-of-day arithmetic, which
+    no time zone rule can shift.
+    """
+    secs = F.unix_seconds(received_at)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(secs / 86400).cast("int"))
+    tod = F.pmod(secs, F.lit(86400))
+
+    def two(c):
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.when(
+        secs.isNotNull(),
+        F.concat(
+            F.date_format(day, "yyyy-MM-dd"),
+            F.lit("T"),
+            two(F.floor(tod / 3600)),
+            F.lit(":"),
+            two(F.floor(F.pmod(tod, F.lit(3600)) / 60)),
+            F.lit(":"),
+            two(F.pmod(tod, F.lit(60))),
+            F.lit("Z"),
+        ),
+    )
 
 
 def with_decoded(frames: DataFrame, value: str = "value") -> DataFrame:

@@ -162,3 +162,15 @@ def test_log_files_are_numbered_in_file_then_line_order(spark, tmp_path):
     assert lines[0].file_name == "collector-00/trades-2026-04-06.jsonl"
     assert [r.line for r in lines[:700]] == [f'{{"n":{i}}}' for i in range(700)]
     assert [r.line for r in lines[700:]] == [f'{{"n":{100 + i}}}' for i in range(500)]
+
+
+def test_collection_time_text_ignores_the_session_zone(spark):
+    instants = [dt.datetime(2026, 4, 6, 23, 59, 59, 999000), dt.datetime(1969, 12, 31, 23, 0, 1), dt.datetime(2026, 3, 29, 1, 30, 0)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = [r[0] for r in df.select(frames.collection_time_text(df.t)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # The instants were created in the UTC session, so their UTC texts are fixed.
+    assert got == ["2026-04-06T23:59:59Z", "1969-12-31T23:00:01Z", "2026-03-29T01:30:00Z"]
