@@ -55,9 +55,22 @@ def rfc3339_to_timestamp(c) -> Column:
     )
 
 
+# Bucket widths that are a fixed number of seconds on the UTC time line.
+_FIXED_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
 def floor_to(unit: str, c) -> Column:
-    """Floor a zoned timestamp to ``unit`` (minute, hour, day) in the session zone."""
-    return F.date_trunc(unit, _col(c))
+    """Floor a zoned timestamp to the UTC ``unit`` (second, minute, hour, day; others via ``date_trunc``).
+
+    Fixed-width units are floored on epoch microseconds, so the buckets are
+    UTC minutes, hours and days whatever the session time zone.
+    """
+    c = _col(c)
+    if unit not in _FIXED_UNITS:
+        return F.date_trunc(unit, c)
+    width = F.lit(_FIXED_UNITS[unit] * 1_000_000)
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
 def floor_ntz(unit: str, c) -> Column:
