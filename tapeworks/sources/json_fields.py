@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.session import conf_set
+
 STRING = "string"
 INTEGER = "integer"
 BOOLEAN = "boolean"
@@ -40,10 +42,23 @@ class Field:
 
 
 def parsed(text: Column) -> Column:
-    """The message as a VARIANT, or null when it is not JSON."""
+    """The message as a VARIANT, or null when it is not JSON.
+
+    Build it inside ``last_key_wins`` so that an object repeating a key
+    keeps the key's last value instead of failing to parse.
+    """
     return F.try_parse_json(text)
 
 
+def last_key_wins(spark):
+    """Settings under which parsed objects keep the last value of a repeated key.
+
+    The parser reads the setting when the expression is planned, so the
+    DataFrame only needs to be built inside this context.
+    """
+    return conf_set(spark, spark__sql__variant__allowDuplicateKeys="true")
+
+
 def is_object(v: Column) -> Column:
     """True when the parsed message is a JSON object (false for null)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -81,15 +96,17 @@ def kind_ok(kind: Column, wanted: str) -> Column:
 def _written_number(text: Column, key: str, v: Column) -> Column:
     """The number at ``key`` exactly as written in ``text``.
 
-    The first key/number match is used when it equals the parsed value
-    (it can only differ when a nested object repeats the key first); then
-    the parsed value's own text is the fallback.  Plain string functions,
-    so the projection stays in whole-stage code generation.
+    The last key/number match is used when it equals the parsed value (a
+    repeated key keeps its last value); it can only differ when a nested
+    object repeats the key later, and then the parsed value's own text is
+    the fallback.  Plain string and array functions, so the projection
+    stays in whole-stage code generation.
     """
     pattern = r'[{,]\s*"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    first = F.regexp_extract(text, pattern, 1)
-    same = first.cast("double") == F.try_variant_get(v, _path(key), "double")
-    return F.when((first != "") & same, first).otherwise(F.try_variant_get(v, _path(key), "string"))
+    found = F.regexp_extract_all(text, F.lit(pattern), 1)
+    last = F.element_at(found, -1)
+    same = last.cast("double") == F.try_variant_get(v, _path(key), "double")
+    return F.when((F.size(found) > 0) & same, last).otherwise(F.try_variant_get(v, _path(key), "string"))
 
 
 def value_of(text: Column, v: Column, field: Field, kind: Column) -> Column:
@@ -113,7 +130,8 @@ def with_decoded(df: DataFrame, text: str, fields: tuple[Field, ...], out: str =
     text again.
     """
     t = F.col(text)
-    staged = df.withColumn("_v", parsed(t))
+    with last_key_wins(df.sparkSession):
+        staged = df.withColumn("_v", parsed(t))
     staged = staged.withColumn("_obj", t.rlike(r"^\s*\{") & F.col("_v").isNotNull())
     staged = staged.withColumns({f"_k_{f.name}": value_kind(F.col("_v"), f.key) for f in fields})
     ok = F.col("_obj")

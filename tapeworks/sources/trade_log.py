@@ -26,6 +26,7 @@ from tapeworks.sources.json_fields import (
     TEXT_OR_NUMBER,
     Field,
     is_number_kind,
+    last_key_wins,
     parsed,
     with_decoded,
 )
@@ -84,7 +85,8 @@ def scan_with_quarantine(lines: DataFrame) -> LogScan:
 
 def object_lines(lines: DataFrame) -> DataFrame:
     """Lines whose text is a JSON object, with the parsed value ``_v``."""
-    withv = lines.withColumn("_v", parsed(F.col("line")))
+    with last_key_wins(lines.sparkSession):
+        withv = lines.withColumn("_v", parsed(F.col("line")))
     obj = F.col("line").rlike(r"^\s*\{") & F.col("_v").isNotNull()
     return rows_where(withv, obj, [F.col(c) for c in lines.columns] + [F.col("_v")])
 

@@ -174,3 +174,14 @@ def test_collection_time_text_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     # The instants were created in the UTC session, so their UTC texts are fixed.
     assert got == ["2026-04-06T23:59:59Z", "1969-12-31T23:00:01Z", "2026-03-29T01:30:00Z"]
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    # A frame made up for the test, repeating two keys.
+    df = spark.createDataFrame(
+        [(1, "a@trade", RECEIVED, '{"s":"AAA","s":"BBB","t":1,"p":1.50,"p":2.0}')],
+        "seq bigint, feed string, received_at timestamp, value string",
+    )
+    row = frames.decode_messages(df).collect()[0]
+    assert (row.symbol, row.trade_id, row.price) == ("BBB", 1, "2.0")
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
