@@ -185,3 +185,30 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     row = frames.decode_messages(df).collect()[0]
     assert (row.symbol, row.trade_id, row.price) == ("BBB", 1, "2.0")
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_log_files_written_out_clean_like_the_stored_lines(spark, tmp_path):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR not set")
+    from pyspark.sql import functions as F
+
+    from tapeworks.operators import cleaning
+    from tapeworks.session import read_table
+
+    stored = read_table(spark, os.path.join(root, "sf0.01"), "trade_lines")
+    folder = tmp_path / "logs"
+    # One text file per stored log file, lines in line_id order.
+    for (name,) in stored.select("file_name").distinct().collect():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        rows = stored.filter(F.col("file_name") == name).orderBy("line_id").select("line").collect()
+        path.write_text("".join(r.line + "\n" for r in rows))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        from_files = trade_log.read_log_files(spark, str(folder))
+        got = sorted(map(tuple, cleaning.clean_trades(trade_log.scan_raw_jsonl(from_files), sort=False).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted(map(tuple, cleaning.clean_trades(trade_log.scan_raw_jsonl(stored), sort=False).collect()))
+    assert got == want
