@@ -57,20 +57,29 @@ def rfc3339_to_timestamp(c) -> Column:
 
 # Bucket widths that are a fixed number of seconds on the UTC time line.
 _FIXED_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+# Calendar buckets, truncated on the UTC date.
+_CALENDAR_UNITS = ("week", "month", "quarter", "year")
+_DAY_MICROS = 86_400_000_000
 
 
 def floor_to(unit: str, c) -> Column:
-    """Floor a zoned timestamp to the UTC ``unit`` (second, minute, hour, day; others via ``date_trunc``).
+    """Floor a zoned timestamp to the UTC ``unit``: second, minute, hour, day, week, month, quarter, year.
 
-    Fixed-width units are floored on epoch microseconds, so the buckets are
-    UTC minutes, hours and days whatever the session time zone.
+    Fixed-width units are floored on epoch microseconds; calendar units
+    truncate the UTC date (weeks start on Monday).  Neither depends on the
+    session time zone.
     """
     c = _col(c)
-    if unit not in _FIXED_UNITS:
-        return F.date_trunc(unit, c)
-    width = F.lit(_FIXED_UNITS[unit] * 1_000_000)
     micros = F.unix_micros(c)
-    return F.timestamp_micros(micros - F.pmod(micros, width))
+    if unit in _FIXED_UNITS:
+        width = F.lit(_FIXED_UNITS[unit] * 1_000_000)
+        return F.timestamp_micros(micros - F.pmod(micros, width))
+    if unit not in _CALENDAR_UNITS:
+        raise ValueError(f"unknown bucket unit {unit!r}")
+    epoch = F.lit("1970-01-01").cast("date")
+    day = F.date_add(epoch, F.floor(micros / _DAY_MICROS).cast("int"))
+    start = F.datediff(F.trunc(day, unit), epoch)
+    return F.timestamp_micros(start.cast("bigint") * F.lit(_DAY_MICROS))
 
 
 def floor_ntz(unit: str, c) -> Column:

@@ -269,3 +269,20 @@ def test_existing_folders_are_never_replaced(spark, raw, tmp_path):
     with pytest.raises(Exception):
         files.write_parquet(raw, folder)
     assert spark.read.parquet(folder).count() == raw.count()
+
+
+def test_calendar_buckets_are_utc_in_any_session_zone(spark):
+    from tapeworks.functions.parsing import floor_to
+
+    df = spark.createDataFrame([(dt.datetime(2026, 4, 5, 23, 30),), (dt.datetime(2026, 1, 1, 0, 15),)], "t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = df.select(*[floor_to(u, "t").alias(u) for u in ("hour", "day", "week", "month", "year")]).collect()
+        rows = [tuple(int(v.timestamp()) if v else None for v in r) for r in row]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = dt.timezone.utc
+    first = [dt.datetime(2026, 4, 5, 23, tzinfo=utc), dt.datetime(2026, 4, 5, tzinfo=utc),
+             dt.datetime(2026, 3, 30, tzinfo=utc), dt.datetime(2026, 4, 1, tzinfo=utc), dt.datetime(2026, 1, 1, tzinfo=utc)]
+    assert rows[0] == tuple(int(x.timestamp()) for x in first)
+    assert rows[1][2] == int(dt.datetime(2025, 12, 29, tzinfo=utc).timestamp())
