@@ -95,3 +95,23 @@ def candle_gaps(bars: DataFrame, bucket: str = "minute", width_seconds: int = 60
         )
         .orderBy("symbol")
     )
+
+
+def spread_proxy(clean: DataFrame, unit: str = "minute") -> DataFrame:
+    """Per pair and bucket with trades on both sides: a trade-only stand-in for the quoted spread.
+
+    Buy-initiated trades lift the ask and sell-initiated trades hit the
+    bid, so the lowest buy price less the highest sell price in a bucket
+    approximates the spread (negative when the book moved within it).
+    """
+    sell = F.col("is_buyer_maker")
+    return (
+        clean.groupBy("symbol", floor_to(unit, "timestamp").alias(unit))
+        .agg(
+            F.min(F.when(~sell, F.col("price"))).alias("lowest_buy"),
+            F.max(F.when(sell, F.col("price"))).alias("highest_sell"),
+        )
+        .filter(F.col("lowest_buy").isNotNull() & F.col("highest_sell").isNotNull())
+        .withColumn("spread", F.col("lowest_buy") - F.col("highest_sell"))
+        .orderBy("symbol", unit)
+    )

@@ -415,3 +415,17 @@ SELECT symbol, date_trunc('hour', timestamp) AS hour, count(*) AS trades,
        count(*) FILTER (WHERE NOT is_buyer_maker) AS buys, count(*) FILTER (WHERE is_buyer_maker) AS sells,
        sum(quantity) AS total_quantity, sum(price * quantity) AS notional
 FROM clean GROUP BY ALL ORDER BY symbol, hour""")
+
+
+def symbol_spread_proxy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and minute, lowest buy-initiated less highest sell-initiated price of the cleaned trades."""
+    return candles.spread_proxy(cleaned(spark, tables_dir))
+
+
+SYMBOL_SPREAD_PROXY_SQL = _with_clean("""
+, m AS (SELECT symbol, date_trunc('minute', timestamp) AS minute,
+               min(price) FILTER (WHERE NOT is_buyer_maker) AS lowest_buy,
+               max(price) FILTER (WHERE is_buyer_maker) AS highest_sell
+        FROM clean GROUP BY ALL)
+SELECT symbol, minute, lowest_buy, highest_sell, lowest_buy - highest_sell AS spread
+FROM m WHERE lowest_buy IS NOT NULL AND highest_sell IS NOT NULL ORDER BY symbol, minute""")

@@ -34,6 +34,7 @@ CASES = [
     ("late_trade_share", trade_reports.late_trade_share, trade_reports.LATE_TRADE_SHARE_SQL),
     ("candle_gaps", trade_reports.candle_gaps, trade_reports.CANDLE_GAPS_SQL),
     ("symbol_hourly_activity", trade_reports.symbol_hourly_activity, trade_reports.SYMBOL_HOURLY_ACTIVITY_SQL),
+    ("symbol_spread_proxy", trade_reports.symbol_spread_proxy, trade_reports.SYMBOL_SPREAD_PROXY_SQL),
     ("symbol_turnover", tick_reports.symbol_turnover, tick_reports.SYMBOL_TURNOVER_SQL),
     ("buy_sell_balance", tick_reports.buy_sell_balance, tick_reports.BUY_SELL_BALANCE_SQL),
     ("ohlcv_symbol", tick_reports.ohlcv_symbol, tick_reports.OHLCV_SYMBOL_SQL),
