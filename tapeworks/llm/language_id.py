@@ -20,15 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.ngrams import FlatTexts
+from tapeworks.llm.ngrams import FlatTexts, portions
 
 BUCKET_BITS = 18
 #: Log likelihood that a change of language must gain.
 SWITCH_PENALTY = 12.0
 #: A language uses the scripts that make up this share of its letters.
 SCRIPT_SHARE = 0.01
-#: Units that are scored at once; a longer text is scored alone.
-UNITS_AT_ONCE = 1 << 21
 UNKNOWN = "und"
 
 #: First code point after the start of each script's ranges, with the script's name.
@@ -108,7 +106,7 @@ def train(texts: DataFrame, bucket_bits: int = BUCKET_BITS) -> Model:
     def counted(batches):
         for batch in batches:
             for lang, part in batch.groupby("lang"):
-                for texts in _portions(part["text"].tolist()):
+                for texts in portions(part["text"].tolist()):
                     words = Words(texts)
                     n = np.bincount(words.buckets, minlength=1 << bucket_bits)
                     letters = np.bincount(words.script, words.stops - words.starts, minlength=len(SCRIPT_NAMES))
@@ -128,18 +126,6 @@ def train(texts: DataFrame, bucket_bits: int = BUCKET_BITS) -> Model:
     return Model(languages, np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32), scripts)
 
 
-def _portions(texts: list[str | None]):
-    portion, units = [], 0
-    for text in texts:
-        portion.append(text)
-        units += len(text or "")
-        if units >= UNITS_AT_ONCE:
-            yield portion
-            portion, units = [], 0
-    if portion:
-        yield portion
-
-
 def viterbi(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.ndarray:
     """Best state of each row of ``scores``; a sequence begins at each of ``starts``.
 
@@ -217,7 +203,7 @@ def with_language(docs: DataFrame, model: Model, name: str = "language", penalty
 
     @F.pandas_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
     def labelled(texts: pd.Series) -> pd.DataFrame:
-        rows = [row for portion in _portions(texts.tolist()) for row in label_texts(portion, sent.value, penalty)]
+        rows = [row for portion in portions(texts.tolist()) for row in label_texts(portion, sent.value, penalty)]
         return pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
     return docs.withColumn(name, labelled("text"))

@@ -15,6 +15,21 @@ import numpy as np
 UNIT_BITS = 16
 PAD_UNITS = 3
 WINDOW_UNITS = 1 << 20
+#: Characters of the texts that are flattened at once; a longer text stands alone.
+PORTION_CHARS = 1 << 21
+
+
+def portions(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Cut a list of texts into lists of a bounded total length."""
+    portion, chars = [], 0
+    for text in texts:
+        portion.append(text)
+        chars += len(text or "")
+        if chars >= PORTION_CHARS:
+            yield portion
+            portion, chars = [], 0
+    if portion:
+        yield portion
 
 
 class FlatTexts:

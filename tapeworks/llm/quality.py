@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.ngrams import UNIT_BITS, FlatTexts
+from tapeworks.llm.ngrams import UNIT_BITS, FlatTexts, portions
 from tapeworks.operators.joins import join_small
 from tapeworks.session import shared_root
 
@@ -50,12 +50,12 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
     def counted(batches):
         for batch in batches:
-            flat = FlatTexts(batch["text"].tolist())
-            for begin, end in flat.windows():
-                grams = flat.packed(begin, end)
-                grams = grams[(grams & np.uint64(ALPHABET - 1)) != 0]
-                found, n = np.unique(grams, return_counts=True)
-                yield pd.DataFrame({"gram": found.view(np.int64), "n": n.astype(np.int64)})
+            for flat in map(FlatTexts, portions(batch["text"].tolist())):
+                for begin, end in flat.windows():
+                    grams = flat.packed(begin, end)
+                    grams = grams[(grams & np.uint64(ALPHABET - 1)) != 0]
+                    found, n = np.unique(grams, return_counts=True)
+                    yield pd.DataFrame({"gram": found.view(np.int64), "n": n.astype(np.int64)})
 
     parts = texts.select("text").mapInPandas(counted, "gram long, n long")
     return parts.groupBy("gram").agg(F.sum("n").alias("n"))
@@ -187,11 +187,13 @@ def _scorer(sent: Broadcast):
 
     @F.pandas_udf("double")
     def log_likelihood(texts: pd.Series) -> pd.Series:
-        flat = FlatTexts(texts.tolist())
-        sums = np.zeros(len(texts))
-        for begin, end in flat.windows():
-            flat.add_sums(sums, sent.value.log_probs(flat.packed(begin, end)), begin, end)
-        return pd.Series(sums / np.maximum(flat.lengths, 1))
+        means = [np.empty(0)]
+        for flat in map(FlatTexts, portions(texts.tolist())):
+            sums = np.zeros(len(flat.lengths))
+            for begin, end in flat.windows():
+                flat.add_sums(sums, sent.value.log_probs(flat.packed(begin, end)), begin, end)
+            means.append(sums / np.maximum(flat.lengths, 1))
+        return pd.Series(np.concatenate(means))
 
     return log_likelihood
 
