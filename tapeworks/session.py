@@ -64,8 +64,8 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="tapeworks-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tapeworks-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     _ensure_context_checkpoint(spark, root)
     return root.rstrip("/")
 
