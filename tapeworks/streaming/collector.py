@@ -9,11 +9,13 @@ checkpoint resumes where it stopped, and no batch is written twice.
 
 ``run_collector`` drains what is available (``availableNow``) and stops,
 which is how a scheduled or restarted collector runs; each batch's row
-count is taken with ``observe`` and kept beside the log.
+count is taken with ``observe`` and written beside the log while the query
+runs.
 """
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,10 +26,10 @@ from tapeworks.schemas import FRAME, RAW_WITH_ARRIVAL
 from tapeworks.session import conf_set
 from tapeworks.sources.frames import decode_messages
 
-# Largest watched list inlined into the plan as a literal set; beyond it the
-# filter becomes a broadcast semi-join of the stream with the pair table.
-INLINE_SYMBOL_LIMIT = 10_000
 COUNTS_METRIC = "log_rows"
+# Seconds between two looks at a running query's progress.  Spark remembers
+# the last 100 batches, so none is missed.
+PROGRESS_SECONDS = 1.0
 
 
 def frame_stream(
@@ -55,18 +57,12 @@ def watched_symbols(markets: DataFrame) -> DataFrame:
 def keep_watched(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Keep trades whose upper-cased symbol is a watched pair.
 
-    The pair table's size is checked first: a list of up to
-    ``INLINE_SYMBOL_LIMIT`` symbols becomes a literal set test; a larger one
-    is a semi-join, broadcast only within the broadcast row bound.
+    A semi-join with the pair table, which is broadcast within the row bound
+    of ``join_small``.
     """
-    watched = watched_symbols(markets)
-    rows = markets.count()
-    if rows <= INLINE_SYMBOL_LIMIT:
-        symbols = [r[0] for r in watched.collect()]
-        return trades.filter(F.upper("symbol").isin(symbols))
     keyed = trades.withColumn("_sym", F.upper("symbol"))
-    pairs = watched.withColumnRenamed("symbol", "_sym")
-    return join_small(keyed, pairs, "_sym", "left_semi", small_rows=rows).drop("_sym")
+    pairs = watched_symbols(markets).withColumnRenamed("symbol", "_sym")
+    return join_small(keyed, pairs, "_sym", "left_semi", small_rows=markets.count()).drop("_sym")
 
 
 def trade_log_rows(frames: DataFrame, markets: DataFrame) -> DataFrame:
@@ -83,6 +79,7 @@ class CollectorRun:
     counts_dir: str
     log_format: str = "json"
     batches: list[tuple[int, int]] = field(default_factory=list)
+    recorder: threading.Thread | None = None
 
 
 def _observed(progress) -> list[tuple[int, int]]:
@@ -114,8 +111,9 @@ def _counted(frames: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def record_batches(spark: SparkSession, run: CollectorRun, progress) -> list[tuple[int, int]]:
-    """Append the row counts of the completed batches in ``progress`` to ``run.counts_dir``."""
-    batches = _observed(progress)
+    """Append the row counts of batches in ``progress`` that are not yet in ``run.counts_dir``."""
+    known = {batch for batch, _ in run.batches}
+    batches = [(batch, rows) for batch, rows in _observed(progress) if batch not in known]
     if batches:
         counts = spark.createDataFrame(batches, "batch_id bigint, rows_written bigint")
         counts.coalesce(1).write.mode("append").parquet(run.counts_dir)
@@ -123,6 +121,15 @@ def record_batches(spark: SparkSession, run: CollectorRun, progress) -> list[tup
     return batches
 
 
+def follow_batches(spark: SparkSession, run: CollectorRun, query) -> None:
+    """Record the row counts of a running query's batches until it ends."""
+    try:
+        while not query.awaitTermination(PROGRESS_SECONDS):
+            record_batches(spark, run, query.recentProgress)
+    finally:
+        record_batches(spark, run, query.recentProgress)
+
+
 def run_collector(
     spark: SparkSession,
     frames: DataFrame,
@@ -136,14 +143,9 @@ def run_collector(
     completed batch's appended row count is added to ``run.counts_dir``.
     """
     writer = _log_writer(_counted(frames, markets), run, query_name).trigger(availableNow=True)
-    with conf_set(
-        spark,
-        spark__sql__streaming__numRecentProgressUpdates="100000",
-        spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS",
-    ):
+    with conf_set(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
         query = writer.start()
-    query.awaitTermination()
-    record_batches(spark, run, query.recentProgress)
+    follow_batches(spark, run, query)
     return run
 
 
@@ -157,14 +159,18 @@ def start_collector(
 ):
     """Start the collector as a long-running query with a ``every`` processing-time trigger.
 
-    Returns the running ``StreamingQuery``.  To stop without losing
-    accepted frames, call ``processAllAvailable()`` then ``stop()``, and
-    ``record_batches(spark, run, query.recentProgress)`` to keep the counts;
-    a later start with the same ``run`` resumes from the checkpoint.
+    Returns the running ``StreamingQuery``; a background thread, kept in
+    ``run.recorder``, records its batches.  To stop without losing accepted
+    frames, call ``processAllAvailable()``, then ``stop()`` and
+    ``run.recorder.join()``; a later start with the same ``run`` resumes from
+    the checkpoint.
     """
     writer = _log_writer(_counted(frames, markets), run, query_name).trigger(processingTime=every)
     with conf_set(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
-        return writer.start()
+        query = writer.start()
+    run.recorder = threading.Thread(target=follow_batches, args=(spark, run, query), daemon=True)
+    run.recorder.start()
+    return query
 
 
 def read_log(spark: SparkSession, run: CollectorRun) -> DataFrame:

@@ -97,7 +97,7 @@ def test_long_running_collector_drains_before_stopping(spark):
     query = collector.start_collector(spark, collector.frame_stream(spark, landing), _markets(spark), run, every="1 second")
     query.processAllAvailable()
     query.stop()
-    collector.record_batches(spark, run, query.recentProgress)
+    run.recorder.join()
     assert collector.read_log(spark, run).count() == collector.trade_log_rows(data, _markets(spark)).count()
     assert collector.batch_counts(spark, run).collect()[-1].total_written == collector.read_log(spark, run).count()
 
@@ -134,3 +134,15 @@ def test_live_candles_equal_batch_candles_for_closed_minutes(spark):
 
     closed = {k for k in want if k[1] + dt.timedelta(minutes=1) <= latest - dt.timedelta(hours=7)}
     assert closed <= set(got)
+
+
+def test_every_batch_of_a_long_drain_is_counted(spark):
+    root = tempfile.mkdtemp(prefix="collector-long-")
+    data = _frames(spark, 0, 260)
+    data.repartition(130, "seq").write.option("maxRecordsPerFile", 2).parquet(f"{root}/landing")
+    run = collector.CollectorRun(f"{root}/log", f"{root}/ck", f"{root}/counts")
+    frames_in = collector.frame_stream(spark, f"{root}/landing", max_files_per_trigger=1)
+    collector.run_collector(spark, frames_in, _markets(spark), run)
+    counts = collector.batch_counts(spark, run).collect()
+    assert len(counts) >= 110 and [r.batch_id for r in counts] == list(range(len(counts)))
+    assert counts[-1].total_written == collector.read_log(spark, run).count() > 0
