@@ -8,18 +8,19 @@ Because keep-first dedup only ever keeps the earliest copy of an id, the
 merged table equals cleaning the whole log at once, provided the slices
 are merged in arrival order.
 
-Storage is append-only: merge ``k`` writes its new rows to ``trades/v<k>``
-and its newly seen ids to ``seen_ids/v<k>``, and the table is the union of
-the increments up to its version.  A merge therefore writes only what it
-adds, a failed merge leaves the earlier versions intact, and readers of a
-version never see a half merge.
+Storage is append-only.  A merge writes its new rows and newly seen ids to a
+folder of its own, then commits both by adding one row to the table's
+manifest.  A merge that stops before that leaves the table as it was and can
+simply be tried again; readers never see half of one.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeworks.operators import cleaning
 from tapeworks.sources.files import write_parquet
@@ -27,19 +28,37 @@ from tapeworks.sources.files import write_parquet
 
 @dataclass
 class CleanTable:
-    """Version ``version`` of the cleaned table and of the ids it has seen."""
+    """The committed increments of a cleaned table, oldest first."""
 
     root: str
-    version: int
+    increments: list[str]
 
-    def _parts(self, kind: str) -> list[str]:
-        return [f"{self.root}/{kind}/v{i}" for i in range(self.version + 1)]
+    @property
+    def version(self) -> int:
+        return len(self.increments) - 1
 
     def trades(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(*self._parts("trades"))
+        return spark.read.parquet(*[f"{self.root}/{name}/trades" for name in self.increments])
 
     def seen(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(*self._parts("seen_ids"))
+        return spark.read.parquet(*[f"{self.root}/{name}/seen_ids" for name in self.increments])
+
+
+def open_clean_table(spark: SparkSession, root: str) -> CleanTable:
+    """The stored table as its manifest has it: one increment for each version."""
+    manifest = spark.read.schema("version int, increment string").parquet(f"{root}/manifest")
+    rows = manifest.groupBy("version").agg(F.min("increment").alias("increment")).orderBy("version").collect()
+    return CleanTable(root, [row["increment"] for row in rows])
+
+
+def _add_increment(table: CleanTable, trades: DataFrame, ids: DataFrame) -> CleanTable:
+    """Write one merge's rows and ids, then commit them."""
+    name = f"increment-{uuid.uuid4().hex}"
+    write_parquet(trades, f"{table.root}/{name}/trades")
+    write_parquet(ids, f"{table.root}/{name}/seen_ids")
+    row = trades.sparkSession.createDataFrame([(table.version + 1, name)], "version int, increment string")
+    write_parquet(row.coalesce(1), f"{table.root}/manifest", mode="append")
+    return CleanTable(table.root, [*table.increments, name])
 
 
 def _seen_ids(raw: DataFrame) -> DataFrame:
@@ -48,9 +67,7 @@ def _seen_ids(raw: DataFrame) -> DataFrame:
 
 def start_clean_table(raw: DataFrame, root: str) -> CleanTable:
     """Clean a first slice of the raw log and store it as version 0."""
-    write_parquet(cleaning.clean_trades(raw, sort=False), f"{root}/trades/v0")
-    write_parquet(_seen_ids(raw), f"{root}/seen_ids/v0")
-    return CleanTable(root, 0)
+    return _add_increment(CleanTable(root, []), cleaning.clean_trades(raw, sort=False), _seen_ids(raw))
 
 
 def merge_slice(table: CleanTable, newer: DataFrame) -> CleanTable:
@@ -66,7 +83,4 @@ def merge_slice(table: CleanTable, newer: DataFrame) -> CleanTable:
     fresh = cleaning.finish_cleaning(cleaning.cast_trade_types(unseen))
     ids = _seen_ids(newer)
     new_ids = ids.join(seen, ids["trade_id"].eqNullSafe(seen["trade_id"]), "left_anti")
-    version = table.version + 1
-    write_parquet(fresh, f"{table.root}/trades/v{version}")
-    write_parquet(new_ids, f"{table.root}/seen_ids/v{version}")
-    return CleanTable(table.root, version)
+    return _add_increment(table, fresh, new_ids)

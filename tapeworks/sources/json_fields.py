@@ -1,16 +1,16 @@
 """Typed field extraction from JSON text, with the kind of each value checked.
 
 A message is parsed once into Spark's ``VARIANT`` (``try_parse_json``;
-surrounding white space is allowed, anything that is not JSON gives null).
+surrounding white space is allowed, anything that is not one JSON object gives null).
 Each wanted key is looked up exactly, so ``t`` and ``T`` stay distinct, and
 its value kind is read with ``schema_of_variant``.  A field spec names the
 kinds a key may hold; a present, non-null value of another kind makes the
 whole message malformed, as a strict typed decoder would.
 
 Spark normalises numbers it parses (``0.00449280`` becomes ``0.0044928``).
-For fields that keep a JSON number "as written", the number's text is taken
-from the message itself: a key and number pattern can only match real
-key/value pairs, because quotes inside JSON strings are escaped.
+For fields that keep a JSON number "as written", the number is put in quotes
+before parsing.  Quotes inside JSON strings are escaped, so only real keys are
+met.
 """
 
 from __future__ import annotations
@@ -42,12 +42,24 @@ class Field:
 
 
 def parsed(text: Column) -> Column:
-    """The message as a VARIANT, or null when it is not JSON.
+    """The message as a VARIANT, or null when it is not a single JSON object.
 
-    Build it inside ``last_key_wins`` so that an object repeating a key
-    keeps the key's last value instead of failing to parse.
+    The parser stops after the first value, so the text is read as the first
+    element of an array that must go on with the text's own length: joined
+    records and trailing text then fail.  Build it inside ``last_key_wins``
+    so that an object repeating a key keeps the key's last value instead of
+    failing to parse.
     """
-    return F.try_parse_json(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
+    single = F.try_variant_get(array, "$[1]", "int") == F.length(text)
+    return F.when(text.rlike(r"^\s*\{") & single, F.try_variant_get(array, "$[0]", "variant"))
+
+
+def numbers_as_text(text: Column, keys: list[str]) -> Column:
+    """The message with bare numbers at ``keys`` put in quotes."""
+    names = "|".join(re.escape(key) for key in keys)
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'([{{,]\s*"(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
 
 
 def last_key_wins(spark):
@@ -59,11 +71,6 @@ def last_key_wins(spark):
     return conf_set(spark, spark__sql__variant__allowDuplicateKeys="true")
 
 
-def is_object(v: Column) -> Column:
-    """True when the parsed message is a JSON object (false for null)."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
@@ -93,31 +100,9 @@ def kind_ok(kind: Column, wanted: str) -> Column:
     return absent | good
 
 
-def _written_number(text: Column, key: str, v: Column) -> Column:
-    """The number at ``key`` exactly as written in ``text``.
-
-    The last key/number match is used when it equals the parsed value (a
-    repeated key keeps its last value); it can only differ when a nested
-    object repeats the key later, and then the parsed value's own text is
-    the fallback.  Plain string and array functions, so the projection
-    stays in whole-stage code generation.
-    """
-    pattern = r'[{,]\s*"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    found = F.regexp_extract_all(text, F.lit(pattern), 1)
-    last = F.element_at(found, -1)
-    same = last.cast("double") == F.try_variant_get(v, _path(key), "double")
-    return F.when((F.size(found) > 0) & same, last).otherwise(F.try_variant_get(v, _path(key), "string"))
-
-
-def value_of(text: Column, v: Column, field: Field, kind: Column) -> Column:
+def value_of(v: Column, field: Field, kind: Column) -> Column:
     """The typed value of ``field``; null when absent, JSON null or of the wrong kind."""
-    if field.kind == TEXT_OR_NUMBER:
-        return (
-            F.when(kind == "STRING", F.try_variant_get(v, _path(field.key), "string"))
-            .when(is_number_kind(kind), _written_number(text, field.key, v))
-        )
-    target = _SPARK_TYPE[field.kind]
-    return F.when(kind_ok(kind, field.kind), F.try_variant_get(v, _path(field.key), target))
+    return F.when(kind_ok(kind, field.kind), F.try_variant_get(v, _path(field.key), _SPARK_TYPE[field.kind]))
 
 
 def with_decoded(df: DataFrame, text: str, fields: tuple[Field, ...], out: str = "_d") -> DataFrame:
@@ -129,15 +114,16 @@ def with_decoded(df: DataFrame, text: str, fields: tuple[Field, ...], out: str =
     separate projections, so no branch of the value expressions parses the
     text again.
     """
-    t = F.col(text)
+    written = [f.key for f in fields if f.kind == TEXT_OR_NUMBER]
+    quoted = df.withColumn("_text", numbers_as_text(F.col(text), written) if written else F.col(text))
     with last_key_wins(df.sparkSession):
-        staged = df.withColumn("_v", parsed(t))
-    staged = staged.withColumn("_obj", t.rlike(r"^\s*\{") & F.col("_v").isNotNull())
+        staged = quoted.withColumn("_v", parsed(F.col("_text")))
+    staged = staged.withColumn("_obj", F.col("_v").isNotNull())
     staged = staged.withColumns({f"_k_{f.name}": value_kind(F.col("_v"), f.key) for f in fields})
     ok = F.col("_obj")
     for f in fields:
         ok = ok & kind_ok(F.col(f"_k_{f.name}"), f.kind)
-    values = [value_of(t, F.col("_v"), f, F.col(f"_k_{f.name}")).alias(f.name) for f in fields]
+    values = [value_of(F.col("_v"), f, F.col(f"_k_{f.name}")).alias(f.name) for f in fields]
     decoded = F.struct(*values, F.col("_obj").alias("_object"), ok.alias("_kinds_ok"))
-    helpers = ["_v", "_obj"] + [f"_k_{f.name}" for f in fields]
+    helpers = ["_text", "_v", "_obj"] + [f"_k_{f.name}" for f in fields]
     return staged.withColumn(out, decoded).drop(*helpers)

@@ -87,8 +87,7 @@ def object_lines(lines: DataFrame) -> DataFrame:
     """Lines whose text is a JSON object, with the parsed value ``_v``."""
     with last_key_wins(lines.sparkSession):
         withv = lines.withColumn("_v", parsed(F.col("line")))
-    obj = F.col("line").rlike(r"^\s*\{") & F.col("_v").isNotNull()
-    return rows_where(withv, obj, [F.col(c) for c in lines.columns] + [F.col("_v")])
+    return rows_where(withv, F.col("_v").isNotNull(), [F.col(c) for c in lines.columns] + [F.col("_v")])
 
 
 def key_values(lines: DataFrame) -> DataFrame:
