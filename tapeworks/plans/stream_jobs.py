@@ -63,12 +63,11 @@ def stream_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_candles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute candles of watched pairs built continuously from the frames, read back from the sink."""
+    """Minute candles of watched pairs built continuously from the frames, as they stand after all input."""
     markets = read_table(spark, tables_dir, "markets")
     trades = live.typed_stream_trades(collector.trade_log_rows(frames_stream(spark, tables_dir), markets))
     root = run_folder(spark, "live-candles")
-    live.run_to_parquet(live.live_candles(trades), f"{root}/candles", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/candles")
+    return live.run_live_candles(live.live_candles(trades), f"{root}/candles", f"{root}/checkpoint")
 
 
 def stream_dedup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

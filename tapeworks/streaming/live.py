@@ -92,7 +92,7 @@ def dedup_trades(trades: DataFrame, delay: str = "7 hours") -> DataFrame:
 
 
 def live_candles(trades: DataFrame, delay: str = "7 hours", width: str = "1 minute") -> DataFrame:
-    """One-minute candles per pair, emitted once the watermark passes the bar's end."""
+    """One-minute candles per pair; the watermark bounds how late a trade may still change one."""
     key = trade_order_key("event_time", "trade_id")
     return (
         dedup_trades(trades, delay)
@@ -118,6 +118,34 @@ def live_candles(trades: DataFrame, delay: str = "7 hours", width: str = "1 minu
     )
 
 
+def run_live_candles(candles: DataFrame, updates_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Drain a stream of candles; return the newest version of each, open minutes included.
+
+    Every micro-batch adds the candles that it changed to ``updates_dir``, so
+    a replayed batch only repeats what is there.
+    """
+    spark = candles.sparkSession
+
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_dir)
+
+    writer = (
+        candles.writeStream.outputMode("update")
+        .foreachBatch(write_updates)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+    )
+    with conf_set(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
+        query = writer.start()
+    query.awaitTermination()
+    if not is_directory(spark, updates_dir):
+        return spark.createDataFrame([], candles.schema)
+    values = [c for c in candles.columns if c not in ("symbol", "minute")]
+    updates = spark.read.parquet(updates_dir).groupBy("symbol", "minute")
+    newest = updates.agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select("symbol", "minute", "newest.*")
+
+
 def run_to_parquet(stream: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append") -> None:
     """Drain ``stream`` into Parquet files under ``out_dir`` and stop.
 
