@@ -7,10 +7,12 @@ the same tables, for its tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapeworks.session import read_table, use_utc
+from tapeworks.session import read_table, run_folder, use_utc
 from tapeworks.sources import frames as frame_ops
 from tapeworks.sources import trade_log
+from tapeworks.sources.files import write_reports
 
 
 def wire_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,9 +35,17 @@ def decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_ops.decode_audit(wire_messages(spark, tables_dir))
 
 
-def scan_raw_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trade records of the log lines, in the raw schema with arrival and file name."""
-    return trade_log.scan_raw_jsonl(trade_lines(spark, tables_dir))
+def scan_raw_jsonl(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Trade records of the log lines, in the raw schema with arrival and file name.
+
+    Lines set aside and their number are written to ``reports_dir`` as
+    ``quarantined`` and ``quarantined_count``.
+    """
+    scan = trade_log.scan_with_quarantine(trade_lines(spark, tables_dir))
+    folder = reports_dir or run_folder(spark, "log-scan")
+    write_reports(folder, quarantined=scan.quarantined)
+    write_reports(folder, quarantined_count=spark.read.parquet(f"{folder}/quarantined").agg(F.count("*").alias("lines")))
+    return scan.records
 
 
 def quarantine_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,9 +58,15 @@ def infer_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_log.infer_schema(trade_lines(spark, tables_dir))
 
 
-def raw_import_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per inferred column of the log: type, row count, null count and share."""
-    return trade_log.raw_import_profile(trade_lines(spark, tables_dir))
+def raw_import_profile(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Per inferred column of the log: type, row count, null count and share.
+
+    The first parsed lines and each column's statistics are written to
+    ``reports_dir`` as ``preview`` and ``describe``.
+    """
+    report = trade_log.import_report(trade_lines(spark, tables_dir))
+    write_reports(reports_dir or run_folder(spark, "log-import"), preview=report.preview, describe=report.describe)
+    return report.profile
 
 
 # --- DuckDB restatements -------------------------------------------------------

@@ -36,8 +36,8 @@ def storage_footprint_of(clean: DataFrame, folder: str) -> DataFrame:
     """Bytes of ``clean`` as cleaned JSON lines and as Snappy Parquet, and their ratio."""
     spark = clean.sparkSession
     jsonl, parquet = f"{folder}/jsonl", f"{folder}/parquet"
-    files.write_clean_jsonl(clean, jsonl)
     files.write_parquet(clean, parquet)
+    files.write_clean_jsonl(spark.read.parquet(parquet), jsonl)
     j = files.data_file_bytes(spark, jsonl).select(F.col("bytes").alias("jsonl_bytes"))
     p = files.data_file_bytes(spark, parquet).select(F.col("bytes").alias("parquet_bytes"))
     return j.select(
@@ -164,9 +164,13 @@ class CleanLog:
 
 
 def clean_log(lines: DataFrame, folder: str) -> CleanLog:
-    """Parse, clean and write the log as cleaned JSON lines; return the run's tables."""
+    """Parse, clean and write the log as cleaned JSON lines; return the run's tables.
+
+    The log is decoded once, into ``<folder>-records``, for cleaning and audit.
+    """
     spark = lines.sparkSession
-    records = trade_log.scan_raw_jsonl(lines)
+    files.write_parquet(trade_log.scan_raw_jsonl(lines), f"{folder}-records")
+    records = spark.read.parquet(f"{folder}-records")
     files.write_clean_jsonl(cleaning.clean_trades(records, sort=False), folder)
     rows = files.read_clean_jsonl(spark, folder).orderBy(*cleaning.time_order())
     return CleanLog(
@@ -178,10 +182,16 @@ def clean_log(lines: DataFrame, folder: str) -> CleanLog:
     )
 
 
-def clean_trade_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log lines cleaned, written as cleaned JSON lines and read back in time order."""
+def clean_trade_log(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """The log lines cleaned, written as cleaned JSON lines and read back in time order.
+
+    Row counts of each step and pair and the first rows are written to
+    ``reports_dir`` as ``steps``, ``per_symbol`` and ``preview``.
+    """
     use_utc(spark)
-    return clean_log(read_table(spark, tables_dir, "trade_lines"), run_folder(spark, "clean-log")).rows
+    run = clean_log(read_table(spark, tables_dir, "trade_lines"), run_folder(spark, "clean-log"))
+    files.write_reports(reports_dir or run.folder + "-reports", steps=run.steps, per_symbol=run.per_symbol, preview=run.preview)
+    return run.rows
 
 
 _LOG_CLEAN = f"WITH {clean_ctes(source=f'({SCAN_RAW_JSONL_SQL})')}"
@@ -206,11 +216,20 @@ def aggregate_clean_log(clean_rows: DataFrame) -> TradeAggregates:
     )
 
 
-def trade_aggregates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute candles from the cleaned log as read back from its JSON lines."""
+def trade_aggregates_report(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Minute candles from the cleaned log as read back from its JSON lines.
+
+    The summaries ``by_symbol`` and ``by_side`` and ``candle_count`` are
+    written to ``reports_dir``.
+    """
     use_utc(spark)
     run = clean_log(read_table(spark, tables_dir, "trade_lines"), run_folder(spark, "clean-log"))
-    return aggregate_clean_log(files.read_clean_jsonl(spark, run.folder)).candles
+    report = aggregate_clean_log(files.read_clean_jsonl(spark, run.folder))
+    candle_count = report.candles.agg(F.count("*").alias("candles"))
+    files.write_reports(
+        reports_dir or run.folder + "-reports", by_symbol=report.by_symbol, by_side=report.by_side, candle_count=candle_count
+    )
+    return report.candles
 
 
 TRADE_AGGREGATES_REPORT_SQL = f"{_LOG_CLEAN}\n{_candles_sql('minute', 'minute')}"
@@ -236,11 +255,17 @@ def convert_clean_log(spark: SparkSession, jsonl_folder: str, parquet_folder: st
     return ParquetConversion(rows=copy, footprint=footprint, check=roundtrip_report(source, copy))
 
 
-def parquet_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned log converted to Snappy Parquet and read back."""
+def parquet_conversion(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """The cleaned log converted to Snappy Parquet and read back.
+
+    Byte counts and the comparison with the source are written to
+    ``reports_dir`` as ``footprint`` and ``check``.
+    """
     use_utc(spark)
     run = clean_log(read_table(spark, tables_dir, "trade_lines"), run_folder(spark, "clean-log"))
-    return convert_clean_log(spark, run.folder, run.folder + "-parquet").rows
+    conversion = convert_clean_log(spark, run.folder, run.folder + "-parquet")
+    files.write_reports(reports_dir or run.folder + "-reports", footprint=conversion.footprint, check=conversion.check)
+    return conversion.rows
 
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.labels import trade_side as side_of
+from tapeworks.functions.ordering import trade_order_key
 from tapeworks.operators import aggregates, candles, cleaning, distribution, profiling
 from tapeworks.operators.joins import distinct_bound, join_small, stored_rows
-from tapeworks.session import read_table, use_utc
+from tapeworks.session import read_table, run_folder, use_utc
+from tapeworks.sources.files import write_reports
 
 
 def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,60 +149,53 @@ FROM u"""
 
 # --- the SQL reports ---------------------------------------------------------
 
-# The three reports as Spark SQL over the stored trades, bound as {trades};
-# the pair of the candle report is the named parameter :symbol.
+# Reports as Spark SQL over {trades}; the candles also need each trade's place
+# in time, as ``trade_order_key`` packs it.
 TURNOVER_REPORT = """
-WITH valid AS (
-  SELECT symbol, price, quantity, price * quantity AS notional
-  FROM {trades}
-  WHERE price > 0 AND quantity > 0
-)
 SELECT symbol,
-  count(*) AS trade_count,
-  round(avg(price), 4) AS avg_price,
-  round(min(price), 4) AS min_price,
-  round(max(price), 4) AS max_price,
-  round(sum(quantity), 6) AS total_qty,
-  round(sum(notional), 2) AS volume_usd
-FROM valid
+       count(*) AS trade_count,
+       round(avg(price), 4) AS avg_price,
+       round(min(price), 4) AS min_price,
+       round(max(price), 4) AS max_price,
+       round(sum(quantity), 6) AS total_qty,
+       round(sum(price * quantity), 2) AS volume_usd
+FROM {trades}
+WHERE price > 0 AND quantity > 0
 GROUP BY symbol
 ORDER BY volume_usd DESC, symbol
 """
 
 BUY_SELL_REPORT = """
-WITH sided AS (
-  SELECT symbol, price, quantity, IF(is_buyer_maker, 'sell', 'buy') AS side
-  FROM {trades}
-)
-SELECT symbol, side,
-  count(*) AS trade_count,
-  round(sum(quantity), 6) AS total_qty,
-  round(avg(price), 4) AS avg_price
-FROM sided
-GROUP BY symbol, side
+SELECT symbol,
+       CASE WHEN is_buyer_maker THEN 'sell' ELSE 'buy' END AS side,
+       count(*) AS trade_count,
+       round(sum(quantity), 6) AS total_qty,
+       round(avg(price), 4) AS avg_price
+FROM {trades}
+GROUP BY ALL
 ORDER BY symbol, side
 """
 
 MINUTE_CANDLES_REPORT = """
-WITH one_pair AS (
-  SELECT CAST(date_trunc('MINUTE', timestamp) AS TIMESTAMP_NTZ) AS minute,
-    struct(timestamp, trade_id) AS place, price, quantity
-  FROM {trades}
-  WHERE symbol = :symbol
-)
-SELECT minute,
-  min_by(price, place) AS open,
-  max(price) AS high,
-  min(price) AS low,
-  max_by(price, place) AS close,
-  round(sum(quantity), 6) AS volume,
-  count(*) AS trades
-FROM one_pair
-GROUP BY minute
+SELECT CAST(date_trunc('MINUTE', timestamp) AS TIMESTAMP_NTZ) AS minute,
+       min_by(price, place) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       max_by(price, place) AS close,
+       round(sum(quantity), 6) AS volume,
+       count(*) AS trades
+FROM {trades}
+WHERE symbol = :symbol
+GROUP BY ALL
 ORDER BY minute
 """
 
 
+def minute_candles_report(spark: SparkSession, trades: DataFrame, symbol: str) -> DataFrame:
+    placed = trades.withColumn("place", trade_order_key(null_time_as_zero=True))
+    return spark.sql(MINUTE_CANDLES_REPORT, args={"symbol": symbol}, trades=placed)
+
+
 @dataclass
 class SqlReports:
     turnover: DataFrame
@@ -213,14 +208,16 @@ def run_sql_reports(spark: SparkSession, trades: DataFrame, symbol: str) -> SqlR
     return SqlReports(
         turnover=spark.sql(TURNOVER_REPORT, trades=trades),
         buy_sell=spark.sql(BUY_SELL_REPORT, trades=trades),
-        candles=spark.sql(MINUTE_CANDLES_REPORT, args={"symbol": symbol}, trades=trades),
+        candles=minute_candles_report(spark, trades, symbol),
     )
 
 
-def sql_trade_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The turnover report of the SQL set (the buy/sell and candle reports come with it)."""
+def sql_trade_reports(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """The turnover report; ``buy_sell`` and ``candles`` of the busiest pair are written to ``reports_dir``."""
     trades = ticks(spark, tables_dir)
-    return run_sql_reports(spark, trades, candles.busiest_symbol(trades)).turnover
+    reports = run_sql_reports(spark, trades, candles.busiest_symbol(trades))
+    write_reports(reports_dir or run_folder(spark, "sql-reports"), buy_sell=reports.buy_sell, candles=reports.candles)
+    return reports.turnover
 
 
 # --- the data behind the charts -------------------------------------------------
@@ -248,11 +245,16 @@ def chart_data(trades: DataFrame, markets: DataFrame, symbol_rows: int | None =
     return ChartData(volume, series, distribution.price_histogram(priced, symbol_rows=symbol_rows))
 
 
-def chart_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-pair count, notional, size, dollar label and trade share of the stored trades."""
+def chart_datasets(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Per-pair count, notional, size, dollar label and trade share of the stored trades.
+
+    The other charts' data, ``candles`` and ``histograms``, are written to ``reports_dir``.
+    """
     trades = ticks(spark, tables_dir)
     markets = read_table(spark, tables_dir, "markets")
-    return chart_data(trades, markets, distinct_bound(trades, "symbol")).volume
+    charts = chart_data(trades, markets, distinct_bound(trades, "symbol"))
+    write_reports(reports_dir or run_folder(spark, "charts"), candles=charts.candles, histograms=charts.histograms)
+    return charts.volume
 
 
 CHART_DATASETS_SQL = f"""
@@ -273,4 +275,4 @@ def sql_ohlcv_symbol(spark: SparkSession, tables_dir: str, symbol: str | None =
     """The one-pair minute candle report of the SQL set (by default the busiest pair)."""
     trades = ticks(spark, tables_dir)
     symbol = symbol if symbol is not None else candles.busiest_symbol(trades)
-    return spark.sql(MINUTE_CANDLES_REPORT, args={"symbol": symbol}, trades=trades)
+    return minute_candles_report(spark, trades, symbol)

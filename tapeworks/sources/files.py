@@ -75,3 +75,9 @@ def data_file_bytes(spark: SparkSession, path: str, pattern: str = "part-*") ->
         F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count(F.lit(1)).alias("files"),
     )
+
+
+def write_reports(folder: str, **reports: DataFrame) -> None:
+    """Store each report as a Parquet table of its name in ``folder``."""
+    for name, report in reports.items():
+        write_parquet(report, f"{folder}/{name}")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tapeworks.plans import storage_jobs, tick_reports
+from tapeworks.plans import message_jobs, storage_jobs, tick_reports
 from tapeworks.session import read_table, run_folder
 from tapeworks.sources import trade_log
 
@@ -67,3 +67,31 @@ def test_log_scan_counts_quarantine(spark, tables):
     scan = trade_log.scan_with_quarantine(lines)
     blank = lines.filter(lines.line.rlike(r"^\s*$")).count()
     assert scan.records.count() + scan.quarantined_count() + blank == lines.count()
+
+
+@pytest.mark.parametrize(
+    ("job", "reports"),
+    [
+        (storage_jobs.clean_trade_log, {"steps", "per_symbol", "preview"}),
+        (storage_jobs.trade_aggregates_report, {"by_symbol", "by_side", "candle_count"}),
+        (storage_jobs.parquet_conversion, {"footprint", "check"}),
+        (message_jobs.scan_raw_jsonl, {"quarantined", "quarantined_count"}),
+        (message_jobs.raw_import_profile, {"preview", "describe"}),
+        (tick_reports.sql_trade_reports, {"buy_sell", "candles"}),
+        (tick_reports.chart_datasets, {"candles", "histograms"}),
+    ],
+)
+def test_jobs_write_their_side_reports(spark, tables, job, reports):
+    folder = run_folder(spark, "reports-test")
+    rows = job(spark, tables, reports_dir=folder).count()
+    stored = {name: spark.read.parquet(f"{folder}/{name}").collect() for name in reports}
+    assert rows > 0 and all(stored[name] for name in reports - {"quarantined"})
+    if "candle_count" in reports:
+        assert stored["candle_count"][0].candles == rows
+        assert sum(r.trade_count for r in stored["by_side"]) == sum(r.trade_count for r in stored["by_symbol"])
+    if "quarantined_count" in reports:
+        assert stored["quarantined_count"][0].lines == len(stored["quarantined"])
+    if "steps" in reports:
+        assert stored["steps"][-1].rows_after == rows == sum(r.len for r in stored["per_symbol"])
+    if "check" in reports:
+        assert (stored["check"][0].missing_rows, stored["check"][0].extra_rows) == (0, 0)
