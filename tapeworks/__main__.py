@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tapeworks.plans import message_jobs, storage_jobs, stream_jobs, tick_reports, trade_reports
+from tapeworks.plans import market_studies, message_jobs, storage_jobs, stream_jobs, tick_reports, trade_reports
 
-MODULES = (trade_reports, tick_reports, message_jobs, storage_jobs, stream_jobs)
+MODULES = (trade_reports, tick_reports, market_studies, message_jobs, storage_jobs, stream_jobs)
 HELPERS = {"raw_trades", "cleaned", "ticks", "wire_messages", "trade_lines", "frames_stream", "new_run", "busiest_symbol", "watched_markets"}
 
 
