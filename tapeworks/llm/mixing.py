@@ -85,12 +85,13 @@ def mix(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, se
     sources = water_fill(sources, total, max_epochs).withColumn("epochs", epochs)
     sources = sources.withColumn("extra", F.floor(F.col("target") - F.col("epochs") * F.col("source_size"))).checkpoint()
     last = _last_places(sized, sources)
-    plan = sources.select(F.col("source").alias("_key"), "source_size", "target", "epochs").join(last, F.col("_key").eqNullSafe(F.col("_source")), "left").drop("_source").checkpoint()
+    plan = sources.select(F.col("source").alias("_key"), "source_size", "target", "epochs").join(last, F.col("_key").eqNullSafe(F.col("_source")), "left").drop("_source")
+    plan = plan.withColumnsRenamed({"epochs": "_epochs", "last_place": "_last_place", "last_words": "_last_words"}).checkpoint()
     marked = docs.drop("size", "source_size", "target", "taken").withColumns({"size": size, "_place": _place(seed)})
     joined = join_small(marked, plan, F.col("source").eqNullSafe(F.col("_key")), small_rows=plan.count())
-    again = F.when(F.col("_place") < F.col("last_place"), F.col("size")).when(F.col("_place") == F.col("last_place"), F.least("last_words", "size")).otherwise(0)
-    taken = F.col("size") * F.col("epochs") + again
-    return joined.withColumn("taken", taken.cast("long")).drop("_key", "_place", "epochs", "last_place", "last_words")
+    again = F.when(F.col("_place") < F.col("_last_place"), F.col("size")).when(F.col("_place") == F.col("_last_place"), F.least("_last_words", "size")).otherwise(0)
+    taken = F.col("size") * F.col("_epochs") + again
+    return joined.withColumn("taken", taken.cast("long")).drop("_key", "_place", "_epochs", "_last_place", "_last_words")
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

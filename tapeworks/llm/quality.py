@@ -204,7 +204,7 @@ def with_perplexity(docs: DataFrame, model: DataFrame, name: str, shard_rows: in
     One pass over the documents for each shard; between passes the rows are
     checkpointed, so that a worker never holds more than one shard.
     """
-    total = f"{name}_log"
+    total = f"_{name}_log"
     scored = docs.withColumn(total, F.lit(0.0))
     for i, shard in enumerate(load_shards(model, shard_rows)):
         if i:

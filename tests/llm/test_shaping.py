@@ -76,12 +76,13 @@ def test_water_filling_shares_what_clamped_sources_leave(spark):
 
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, " w" * (i % 17), ["a", "b", None][min(i % 4, 2)], "x") for i in range(400)] + [(7, " w" * 7, "b", "x")] * 3 + [(900, None, "a", "x"), (None, "w w", "a", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string").withColumn("epochs", F.lit("clash"))
     weights = spark.createDataFrame([("a", 3), ("b", 1), (None, 2)], "source string, weight int")
     mixed = mixing.mix(docs, weights, 1.5, 2.0).cache()
     for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.sum("size").alias("size"), F.first("source_size").alias("source_size")).collect():
         assert abs(r.taken - r.target) <= 4 and r.size == r.source_size
     assert mixed.where("taken > 2 * size").count() == 0 and mixed.count() == len(rows)
+    assert mixed.where("epochs = 'clash'").count() == len(rows)
     again = mixing.mix(docs.repartition(7), weights, 1.5, 2.0)
     assert mixed.exceptAll(again).count() == 0
     repeated = mixing.repeat_documents(mixed)
