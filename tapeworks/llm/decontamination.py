@@ -60,18 +60,23 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     return occurring.groupBy(F.col("rarest.word").alias("word")).agg(F.collect_list(place).alias("places"))
 
 
-def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def find_windows(docs: DataFrame, windows: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every occurrence (doc_id, text_hash, start, end, window) of a window in a document, by word position."""
     places = rarest_words(windows, docs).checkpoint()
+    held = places.agg(F.sum(F.size("places"))).first()[0] or 0
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
-    at = words.select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "word"))
-    met = join_small(at, places, "word", small_rows=places.count())
+    at = words.select("doc_id", "text_hash", "words", F.size("words").alias("n_words"), F.posexplode("words").alias("position", "word"))
+    # a window around a word lies within window_words - 1 words of it: only these take part in the join
+    first = F.greatest(F.col("position") - (window_words - 1), F.lit(0))
+    around = F.slice("words", first + 1, F.lit(2 * window_words - 1))
+    at = at.select("doc_id", "text_hash", "n_words", "position", "word", first.alias("first"), around.alias("around"))
+    met = join_small(at, places, "word", small_rows=held)
 
     def fits(place: Column) -> Column:
         start = F.col("position") - place["offset"]
         length = F.size(place["window_words"])
-        inside = (start >= 0) & (start + length <= F.size("words"))
-        same = F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == place["window_words"]
+        inside = (start >= 0) & (start + length <= F.col("n_words"))
+        same = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, length) == place["window_words"]
         return F.when(inside, same).otherwise(False)
 
     found = met.select("doc_id", "text_hash", "position", F.explode(F.filter("places", fits)).alias("place"))
@@ -98,7 +103,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     """
     shared_root(docs.sparkSession)
     windows = item_windows(items, window_words).checkpoint()
-    found = find_windows(docs, windows).checkpoint()
+    found = find_windows(docs, windows, window_words).checkpoint()
     key = ["doc_id", "text_hash"]
     before = F.max("end").over(Window.partitionBy(*key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
     new_words = F.greatest(F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0))

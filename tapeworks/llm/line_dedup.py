@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.llm.row_keys import join_by_document
 from tapeworks.session import shared_root
 
 #: Shorter lines repeat by chance and stay.
@@ -78,9 +79,7 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     null.  Rows that repeat both id and text are one document: what is removed
     from one is removed from all.  Null ids rank last.
     """
-    spans = repeated_lines(docs, min_words).withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}).checkpoint()
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
-    joined = docs.drop("removed").join(spans, same, "left").drop("_doc_id", "_text_hash")
+    joined = join_by_document(docs.drop("removed"), repeated_lines(docs, min_words).checkpoint(), "left")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, removed: pd.Series) -> pd.Series:

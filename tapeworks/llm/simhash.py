@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.components import connected_components
+from tapeworks.llm.row_keys import join_by_document
 from tapeworks.session import shared_root
 
 SHINGLE_WORDS = 4
@@ -177,6 +178,19 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return places.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, root, component_id) for every row; ``root`` names its group."""
+    shared_root(docs.sparkSession)
+    marked = with_fingerprint(docs.select("doc_id", "text"), "fingerprint", shingle_words)
+    marked = marked.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint").checkpoint()
+    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    roots = connected_components(link_fingerprints(classes, max_bits))
+    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = rooted.join(smallest, "root").select("fingerprint", "root", "component_id").checkpoint()
+    return marked.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -185,11 +199,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     keep their own fingerprints.  Texts without words have fingerprint zero
     and link like any other.
     """
-    shared_root(docs.sparkSession)
-    marked = with_fingerprint(docs.select("doc_id", "text"), "fingerprint", shingle_words).select("doc_id", "fingerprint").checkpoint()
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(link_fingerprints(classes, max_bits))
-    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id").checkpoint()
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near copies.
+
+    The row with the smallest ``doc_id`` stays, one without an id only where
+    the group has no other.  Of rows that repeat both id and text, any one stays.
+    """
+    rows = _grouped(docs, shingle_words, max_bits).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies")
+    firsts = rows.groupBy("root").agg(F.min(rank).alias("first")).select("first.*").checkpoint()
+    kept = join_by_document(docs, firsts.where("copies = 1"), "left_semi")
+    repeated = firsts.where("copies > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(join_by_document(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
