@@ -10,7 +10,18 @@ from tests.conftest import duck_for
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["taker_orders", "missing_trade_ranges", "implausible_trades", "return_correlations"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "taker_orders",
+        "missing_trade_ranges",
+        "implausible_trades",
+        "return_correlations",
+        "rolling_24h_ticker",
+        "candle_indicators",
+        "collection_health_report",
+    ],
+)
 def test_study_matches_sql(spark, sf001, odd_dir, name, where):
     tables = sf001 if where == "sf0.01" else odd_dir
     rows = rows_of_spark(getattr(studies, name)(spark, tables))
