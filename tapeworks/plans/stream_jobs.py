@@ -8,7 +8,10 @@ the same ``CollectorRun`` resumes it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapeworks.functions.parsing import decimal_text_to_double
+from tapeworks.plans.duckdb_sql import typed_select
 from tapeworks.plans.message_jobs import WIRE_KEYS, json_decode_sql
 from tapeworks.session import read_table, run_folder, stream_location, use_utc
 from tapeworks.sources.frames import decode_messages
@@ -18,6 +21,8 @@ from tapeworks.streaming import collector, live
 # Files taken per micro-batch: a drain over a large landing folder runs as
 # many bounded batches instead of one batch holding every file.
 FILES_PER_BATCH = 256
+# Move within an hour, in percent of the lowest price, that raises an alert.
+ALERT_MOVE_PCT = 1.0
 
 
 def frames_stream(
@@ -67,7 +72,21 @@ def live_candles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     markets = read_table(spark, tables_dir, "markets")
     trades = live.typed_stream_trades(collector.trade_log_rows(frames_stream(spark, tables_dir), markets))
     root = run_folder(spark, "live-candles")
-    return live.run_live_candles(live.live_candles(trades), f"{root}/candles", f"{root}/checkpoint")
+    return live.run_newest(live.live_candles(trades), ["symbol", "minute"], f"{root}/candles", f"{root}/checkpoint")
+
+
+def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for watched pairs whose price moved by one percent or more within an hour, after all input."""
+    markets = read_table(spark, tables_dir, "markets")
+    trades = collector.trade_log_rows(frames_stream(spark, tables_dir), markets).select(
+        F.upper("symbol").alias("symbol"),
+        decimal_text_to_double("price").alias("price"),
+        F.timestamp_millis("timestamp").alias("event_time"),
+    )
+    usable = trades.where((F.col("price") > 0) & ~F.isnan("price") & F.col("event_time").isNotNull())
+    root = run_folder(spark, "price-alerts")
+    alerts = live.price_alerts(usable, ALERT_MOVE_PCT)
+    return live.run_newest(alerts, ["symbol", "hour"], f"{root}/alerts", f"{root}/checkpoint")
 
 
 def stream_dedup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +114,10 @@ STREAM_SYMBOL_TOTALS_SQL = json_decode_sql(
     """SELECT symbol, count(*) AS trades, min(timestamp) AS first_trade_ms, max(timestamp) AS last_trade_ms
 FROM d WHERE _ok AND symbol IS NOT NULL AND symbol <> '' GROUP BY symbol ORDER BY symbol""",
 )
+
+STREAM_PRICE_ALERTS_SQL = f"""
+WITH log AS ({COLLECT_TRADE_LOG_SQL}), typed AS ({typed_select('log')}),
+h AS (SELECT upper(symbol) AS symbol, date_trunc('hour', timestamp) AS hour, min(price) AS low_price, max(price) AS high_price
+      FROM typed WHERE price > 0 AND NOT isnan(price) AND timestamp IS NOT NULL GROUP BY ALL)
+SELECT *, 100 * (high_price - low_price) / low_price AS move_pct
+FROM h WHERE 100 * (high_price - low_price) / low_price >= {ALERT_MOVE_PCT}"""

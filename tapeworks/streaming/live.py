@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.ordering import trade_order_key
-from tapeworks.functions.parsing import decimal_text_to_double
+from tapeworks.functions.parsing import decimal_text_to_double, floor_to
 from tapeworks.session import conf_set, is_directory
 from tapeworks.sources.frames import decode_messages
 
@@ -118,19 +118,32 @@ def live_candles(trades: DataFrame, delay: str = "7 hours", width: str = "1 minu
     )
 
 
-def run_live_candles(candles: DataFrame, updates_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Drain a stream of candles; return the newest version of each, open minutes included.
+def price_alerts(trades: DataFrame, min_move_pct: float) -> DataFrame:
+    """Pairs and UTC hours whose highest price lies ``min_move_pct`` percent or more above the lowest.
 
-    Every micro-batch adds the candles that it changed to ``updates_dir``, so
-    a replayed batch only repeats what is there.
+    ``trades`` has ``symbol``, ``price`` and ``event_time``.  Late trades always
+    count, so the state keeps two prices for each pair and hour for good.
     """
-    spark = candles.sparkSession
+    hours = trades.groupBy("symbol", floor_to("hour", "event_time").alias("hour")).agg(
+        F.min("price").alias("low_price"), F.max("price").alias("high_price")
+    )
+    move = 100 * (F.col("high_price") - F.col("low_price")) / F.col("low_price")
+    return hours.withColumn("move_pct", move).where(F.col("move_pct") >= min_move_pct)
+
+
+def run_newest(rows: DataFrame, key: list[str], updates_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Drain a stream of aggregated rows; return the newest version of each ``key``.
+
+    Every micro-batch adds the rows that it changed to ``updates_dir`` at once,
+    so a replayed batch only repeats what is there.
+    """
+    spark = rows.sparkSession
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_dir)
 
     writer = (
-        candles.writeStream.outputMode("update")
+        rows.writeStream.outputMode("update")
         .foreachBatch(write_updates)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -139,11 +152,11 @@ def run_live_candles(candles: DataFrame, updates_dir: str, checkpoint_dir: str)
         query = writer.start()
     query.awaitTermination()
     if not is_directory(spark, updates_dir):
-        return spark.createDataFrame([], candles.schema)
-    values = [c for c in candles.columns if c not in ("symbol", "minute")]
-    updates = spark.read.parquet(updates_dir).groupBy("symbol", "minute")
+        return spark.createDataFrame([], rows.schema)
+    values = [c for c in rows.columns if c not in key]
+    updates = spark.read.parquet(updates_dir).groupBy(*key)
     newest = updates.agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
-    return newest.select("symbol", "minute", "newest.*")
+    return newest.select(*key, "newest.*")
 
 
 def run_to_parquet(stream: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append") -> None:

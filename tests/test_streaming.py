@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
+from tapeworks.plans import stream_jobs
 from tapeworks.sources import frames
 from tapeworks.streaming import collector, live
+from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import duck_for
 
 T0 = dt.datetime(2026, 4, 6, 10, 0, 0)
 
@@ -146,3 +151,10 @@ def test_every_batch_of_a_long_drain_is_counted(spark):
     counts = collector.batch_counts(spark, run).collect()
     assert len(counts) >= 110 and [r.batch_id for r in counts] == list(range(len(counts)))
     assert counts[-1].total_written == collector.read_log(spark, run).count() > 0
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_price_alerts_match_sql(spark, sf001, odd_dir, where):
+    tables = sf001 if where == "sf0.01" else odd_dir
+    rows = rows_of_spark(stream_jobs.stream_price_alerts(spark, tables))
+    assert_same_rows(rows, rows_of_duck(duck_for(tables), stream_jobs.STREAM_PRICE_ALERTS_SQL))
