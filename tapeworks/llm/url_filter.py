@@ -1,13 +1,13 @@
 """URL filter: rules first, then templates learned from what the rules decide.
 
 The pages of each host form a tree of path segments.  Walking down from the
-root, a segment stays literal if many pages of its branch share it and its
-pages are blocked clearly more or less often than those of its siblings; all
-other segments, such as numbers and titles, become ``*``, which also merges
-branches that behave alike.  The path of wildcards and literals is a page's
-template.  Pages that a rule judges are the labelled examples: a template is
-rejected when its blocked share, smoothed towards that of all examples, is
-high.  Only DataFrame functions are used.
+root, a segment stays literal if its pages are blocked clearly more or less
+often than those of its siblings; all other segments, such as numbers and
+titles, become ``*``, which also merges branches that behave alike.  The path of
+wildcards and literals is a page's template.  Pages that a rule judges are the
+labelled examples: a template is rejected when its blocked share is high, with
+each page that no rule judges counted at the share of all examples.  Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from tapeworks.session import shared_root
 
 #: Segments below this depth share one node of the tree.
 MAX_DEPTH = 4
-#: A literal segment has at least this share of its branch's pages, and this many.
-LITERAL_SHARE, LITERAL_PAGES = 0.02, 5
+#: A literal segment has at least this many pages.
+LITERAL_PAGES = 5
+#: One without labelled pages also has at least this share of its branch's pages.
+LITERAL_SHARE = 0.02
 #: Standard errors by which a branch must differ from its siblings to stay apart.
 APART = 2.0
 #: Examples at the overall blocked share that are added to each template.
@@ -79,8 +81,8 @@ def _literal_segments(nodes: DataFrame) -> DataFrame:
     differs = F.abs(F.col("blocked") / F.col("labelled") - rest / others) > APART * error
     evidence = F.when((F.col("labelled") > 0) & (others > 0), differs).otherwise((F.col("labelled") > 0) | (others > 0))
     alone = F.col("pages") == F.col("all_pages")
-    frequent = F.col("pages") >= LITERAL_SHARE * F.col("all_pages")
-    return both.where(frequent & (alone | evidence)).select(*parent, "segment", F.lit(True).alias("literal"))
+    known = (F.col("labelled") > 0) | (F.col("pages") >= LITERAL_SHARE * F.col("all_pages"))
+    return both.where(known & (alone | evidence)).select(*parent, "segment", F.lit(True).alias("literal"))
 
 
 def templates(judged: DataFrame) -> DataFrame:
@@ -107,7 +109,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     nodes = templates(apply_rules(split_urls(pages), rules))
     counts = nodes.groupBy("host", "template").agg(*_examples()).checkpoint()
     overall = counts.agg(F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
-    share = (F.col("blocked") + PRIOR_PAGES * min(overall, 0.5)) / (F.col("labelled") + PRIOR_PAGES)
+    unknown = F.col("pages") - F.col("labelled") + PRIOR_PAGES
+    share = (F.col("blocked") + unknown * min(overall, 0.5)) / (F.col("labelled") + unknown)
     scores = counts.select("host", "template", share.alias("blocked_share"))
     scored = join_small(nodes, scores, ["host", "template"], small_rows=scores.count())
     verdict = F.coalesce("rule_verdict", F.when(F.col("blocked_share") > REJECT_ABOVE, "block").otherwise("allow"))

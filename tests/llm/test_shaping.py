@@ -67,6 +67,16 @@ def test_templates_learn_from_rules(spark):
     assert {(r.template[:5], r.verdict) for r in got} == {("/offe", "block"), ("/news", "allow")}
 
 
+@pytest.mark.parametrize("pages_each", [100, 3])
+def test_small_blocked_sections_leave_their_siblings_allowed(spark, pages_each):
+    rules = [url_filter.Rule("block", "big.example", "/s7/"), url_filter.Rule("block", "big.example", "/s8")]
+    urls = [f"http://big.example/s{i}/{j}" for i in range(100) for j in range(pages_each)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules).collect()
+    assert {r.path.split("/")[1] for r in got if r.verdict == "block"} == {"s7", "s8", *(f"s8{i}" for i in range(10))}
+    assert all(r.rule for r in got if r.verdict == "block")
+
+
 def test_water_filling_shares_what_clamped_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 3.0), ("b", 1000, 1.0), ("c", 100, 2.0), ("d", 0, 1.0)], "source string, source_size long, weight double")
     got = {r.source: r.target for r in mixing.water_fill(sizes, 600.0, 2.0).collect()}
