@@ -16,28 +16,28 @@ from pyspark.sql import functions as F
 from tapeworks.llm.row_keys import join_by_document
 from tapeworks.session import shared_root
 
-#: Shorter lines repeat by chance and stay.
-MIN_WORDS = 10
+#: Lines of fewer characters, such as brackets and list marks, repeat by chance and stay.
+MIN_CHARS = 8
 
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def _units(text: str | None, min_words: int):
-    """(start, end, digest) of each line with enough words."""
+def _units(text: str | None, min_chars: int):
+    """(start, end, digest) of each line with enough characters."""
     start = 0
     for line in (text or "").split("\n"):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            yield start, start + len(line), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
+        plain = " ".join(line.lower().split())
+        if len(plain) >= min_chars:
+            yield start, start + len(line), xxhash.xxh3_128_digest(plain.encode("utf-8", "surrogatepass"))
         start += len(line) + 1
 
 
-def line_digests(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_hash, start, end, digest) of every line of ``min_words`` words or more."""
+def line_digests(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, text_hash, start, end, digest) of every line of ``min_chars`` characters or more."""
 
     def hashed(batches):
         for batch in batches:
-            rows = [(i, *unit) for i, text in enumerate(batch["text"]) for unit in _units(text, min_words)]
+            rows = [(i, *unit) for i, text in enumerate(batch["text"]) for unit in _units(text, min_chars)]
             frame = pd.DataFrame(rows, columns=["row", "start", "end", "digest"])
             for name in ("doc_id", "text_hash"):
                 frame[name] = batch[name].take(frame["row"].astype("int64")).array
@@ -48,10 +48,10 @@ def line_digests(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return rows.mapInPandas(hashed, f"start int, end int, digest binary, doc_id {ids}, text_hash long")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, text_hash, removed): the spans of each document that repeat an earlier line."""
     shared_root(docs.sparkSession)
-    lines = line_digests(docs, min_words).checkpoint()
+    lines = line_digests(docs, min_chars).checkpoint()
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start")
     groups = lines.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
     shared = groups.where("first < last").select("digest", "first").checkpoint()
@@ -71,7 +71,7 @@ def _cut(text: str | None, spans) -> str | None:
     return "".join([*kept, text[at:]])
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without repeated lines in ``text``, and with ``removed``.
 
     ``removed`` lists the spans (start, end) of removed lines, in code points
@@ -79,7 +79,7 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     null.  Rows that repeat both id and text are one document: what is removed
     from one is removed from all.  Null ids rank last.
     """
-    joined = join_by_document(docs.drop("removed"), repeated_lines(docs, min_words).checkpoint(), "left")
+    joined = join_by_document(docs.drop("removed"), repeated_lines(docs, min_chars).checkpoint(), "left")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, removed: pd.Series) -> pd.Series:

@@ -69,6 +69,13 @@ def test_shared_lines_stay_once(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_stay_once(spark):
+    shared = ["All rights reserved.", "本网站所有内容均受版权保护", "สงวนลิขสิทธิ์ทั้งหมด"]
+    docs = spark.createDataFrame([(i, "\n".join([f"own text {i}", *shared, "}"])) for i in range(3)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+    assert got == {0: "\n".join(["own text 0", *shared, "}"]), 1: "own text 1\n}", 2: "own text 2\n}"}
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
