@@ -76,6 +76,22 @@ def test_short_lines_and_lines_without_spaces_stay_once(spark):
     assert got == {0: "\n".join(["own text 0", *shared, "}"]), 1: "own text 1\n}", 2: "own text 2\n}"}
 
 
+def test_shared_passages_inside_lines_stay_once(spark):
+    passage = "The ferry leaves the old harbour at seven every morning. Be early! Tickets are sold on board, and dogs travel free of charge. "
+    texts = [
+        f"Our town has much to offer to its guests in summer. {passage}Yes. No.",
+        f"Ask anyone who lived on the island before the bridge. {passage}Yes. We did.\nlast",
+        f"{passage}\nlast",
+        "No. No. No. No. No. No. No. No. No. No. No. No. No. No.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert got[0].text == texts[0] and got[2].text == "last" and got[3].text == texts[3]
+    assert got[1].text == "Ask anyone who lived on the island before the bridge. We did.\nlast"
+    assert "".join(texts[1][s.start : s.end] for s in got[1].removed) == f"{passage}Yes. "
+    assert line_dedup._cut("a\nb", [{"start": 0, "end": 1}]) == "b"
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
