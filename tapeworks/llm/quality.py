@@ -35,8 +35,10 @@ ALPHABET = 1 << UNIT_BITS
 SHARD_ROWS = 4_000_000
 #: One trusted text in so many is held out of the model and sets the limits.
 HELD_OUT = 4
-#: A language's limit is this quantile of its held-out texts, times the margin.
-UPPER_QUANTILE, MARGIN = 0.99, 1.4
+#: A language's limit is this quantile of its held-out texts.
+UPPER_QUANTILE = 0.99
+#: Fewer texts than this do not show the quantile, so their limit is raised by the margin.
+FEW_TEXTS, MARGIN = 100, 1.4
 #: Characters of typical text added to each text, as a few characters prove little.
 SHORT_TEXT = 20
 
@@ -222,8 +224,10 @@ def trusted_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def typical_range(scored: DataFrame) -> tuple[DataFrame, list[float] | None]:
-    """Median and upper quantile of ``perplexity`` for each ``lang``, and for all rows together."""
-    quantiles = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], 10_000)
+    """Median and upper limit of ``perplexity`` for each ``lang``, and for all rows together."""
+    found = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], 10_000)
+    margin = F.when(F.count("*") < FEW_TEXTS, MARGIN).otherwise(1.0)
+    quantiles = F.when(F.count("*") > 0, F.array(found[0], found[1] * margin))
     narrow = scored.where("perplexity is not null").select("lang", "perplexity").checkpoint()
     by_lang = narrow.groupBy("lang").agg(quantiles.alias("typical")).where("lang is not null")
     return by_lang.checkpoint(), narrow.agg(quantiles).first()[0]
@@ -248,6 +252,6 @@ def classify(docs: DataFrame, trusted: DataFrame, shard_rows: int = SHARD_ROWS)
     joined = join_small(scored, ranges, F.col("lang") == F.col("_range_lang"), "left", small_rows=ranges.count())
     middle, upper = (F.coalesce(F.col("_range")[i], F.lit(overall[i] if overall else math.inf)) for i in (0, 1))
     evidence = F.length("text") / (F.length("text") + SHORT_TEXT)
-    within = evidence * F.log(F.col("perplexity") / middle) <= F.log(MARGIN * upper / middle)
+    within = evidence * F.log(F.col("perplexity") / middle) <= F.log(upper / middle)
     accepted = F.coalesce(within, F.lit(False)) if overall else F.col("perplexity").isNotNull()
     return joined.withColumn("accepted", accepted).drop("_range_lang", "_range")

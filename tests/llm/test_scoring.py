@@ -74,6 +74,16 @@ def test_classify_keeps_good_and_rejects_junk(spark):
     assert quality.classify(docs.limit(0), trusted).count() == 0
 
 
+def test_limit_is_the_quantile_of_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "train", lambda texts: None)
+    number = F.regexp_extract("text", r"^\d+", 0).cast("double")
+    monkeypatch.setattr(quality, "with_perplexity", lambda docs, model, name, rows: docs.withColumn(name, number))
+    text = lambda n, i=0: f"{n} {i} " + "x" * 2000
+    trusted = docs_frame(spark, [(i, text(100 + i % 100, i), "en", "x") for i in range(1000)])
+    docs = docs_frame(spark, [(n, text(n), "en", "x") for n in (150, 190, 230)])
+    assert {r.doc_id: r.accepted for r in quality.classify(docs, trusted).collect()} == {150: True, 190: True, 230: False}
+
+
 def test_window_sums_cover_long_texts(monkeypatch):
     monkeypatch.setattr("tapeworks.llm.ngrams.WINDOW_UNITS", 7)
     flat = FlatTexts(["abcdefghijklmnopqrst", "", None, "xy"])
