@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 REST_OF_WORD = re.compile(r"\S*")
+LISTED_WORD = re.compile(r"[^\s,;]+")
 
 #: Labelled examples, all made up: ``[kind:text]`` marks personal data.
 EXAMPLES = """\
@@ -199,6 +201,12 @@ def fit(labelled: pd.DataFrame) -> Crf:
     return train(sequences, labels, 1 + len(KINDS))
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation around it."""
+    inner = text[start:end]
+    return start + len(inner) - len(inner.lstrip(",;:!?\"'<>")), end - len(inner) + len(inner.rstrip(",;:!?\"'<>."))
+
+
 def learned_spans(texts: list[str], model: Crf) -> list[list[tuple[str, int, int]]]:
     """What the model finds in each text; neighbouring words of one kind are one span."""
     runs = [(i, run) for i, text in enumerate(texts) for run in _runs(text)]
@@ -207,20 +215,31 @@ def learned_spans(texts: list[str], model: Crf) -> list[list[tuple[str, int, int
         edges = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(run)]
         for a, b in zip(edges, edges[1:], strict=False):
             if labels[a]:
-                start, end = run[a][0], run[b - 1][1]
-                inner = texts[i][start:end]
-                start += len(inner) - len(inner.lstrip(",;:!?\"'<>"))
-                end -= len(inner) - len(inner.rstrip(",;:!?\"'<>."))
-                found[i].append((KINDS[labels[a] - 1], start, end))
+                found[i].append((KINDS[labels[a] - 1], *_trimmed(texts[i], run[a][0], run[b - 1][1])))
     return found
 
 
+def _beside(text: str, span: tuple[str, int, int], base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """The words of a learned span that no pattern find touches; neighbours stay one span."""
+    kind, start, end = span
+    near = [(s, e) for _, s, e in base if s < end and start < e]
+    if not near:
+        yield span
+        return
+    words = [(start + word.start(), start + word.end()) for word in LISTED_WORD.finditer(text[start:end])]
+    for taken, group in groupby(words, lambda word: any(s < word[1] and word[0] < e for s, e in near)):
+        group = list(group)
+        a, b = _trimmed(text, group[0][0], group[-1][1])
+        if not taken and ("@" in text[a:b] if kind == "email" else _digits(text[a:b])):
+            yield kind, a, b
+
+
 def find_spans(texts: list[str | None], model: Crf) -> Iterator[tuple[list, list]]:
     """For each text, the spans of the patterns, and all spans with those the model adds elsewhere."""
     texts = [text or "" for text in texts]
     for text, learned in zip(texts, learned_spans(texts, model), strict=True):
         base = pattern_spans(text)
-        extra = [span for span in learned if not any(s < span[2] and span[1] < e for _, s, e in base)]
+        extra = [rest for span in learned for rest in _beside(text, span, base)]
         yield base, sorted([*base, *extra], key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

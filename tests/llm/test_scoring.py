@@ -162,3 +162,12 @@ def test_learned_finds_and_masking(spark):
     assert rows[2].text is None and rows[3].text == "" and rows[4].text == "plain words"
     spans = pii.with_personal_data(docs, model).where(F.col("doc_id") == 1).first().personal
     assert {tuple(s) for s in spans.base} <= {tuple(s) for s in spans.spans}
+
+
+def test_irregular_finds_beside_regular_ones_are_kept():
+    # The addresses are made up for the test.
+    model = pii.fit(pii.labelled_examples())
+    for text in ("write to bo@example.com eve@localhost soon", "write to eve@localhost, bo@example.com soon"):
+        [(base, spans)] = pii.find_spans([text], model)
+        assert [text[a:b] for _, a, b in base] == ["bo@example.com"]
+        assert sorted(text[a:b] for _, a, b in spans) == ["bo@example.com", "eve@localhost"]
