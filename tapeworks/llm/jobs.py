@@ -8,15 +8,20 @@ are summed up as digests, so that two runs are quick to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm import (
+    alignment,
     chat,
     decontamination,
+    hard_negatives,
     language_id,
     line_dedup,
     mixing,
+    packing,
     pii,
     quality,
     simhash,
@@ -36,6 +41,9 @@ URL_RULES = [
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE, MAX_EPOCHS = 1.5, 2.0
 NEIGHBOURS, QUERY_EVERY, VECTOR_SCALE = 10, 100, 1024
+ANCHOR_EVERY, TRIPLET_SCALE = 50, 256
+#: Tokenizer files by what they are for, in the folder that TOKENIZER_DIR names.
+PACKED_TOKENIZER, STUDENT_TOKENIZER, TEACHER_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +151,33 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix(docs, source_weights(docs), MIX_SHARE, MAX_EPOCHS)
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def mine_triplets(labelled: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth of some labelled vectors (vec_id, embedding, label)."""
+    odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    finite = labelled.where("embedding is not null").where(~F.exists("embedding", odd))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * TRIPLET_SCALE))
+    vectors = finite.select(F.col("vec_id").alias("id"), "label", whole.alias("vector"))
+    found = hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("id") % ANCHOR_EVERY == 0))
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    packed = packing.pack(read_table(spark, tables_dir, "documents"), _tokenizer(PACKED_TOKENIZER, tokenizer_dir))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document align, and how common their links are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    teacher = _tokenizer(TEACHER_TOKENIZER, tokenizer_dir)
+    aligned = alignment.align_documents(docs, _tokenizer(STUDENT_TOKENIZER, tokenizer_dir), teacher)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    summed = aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest.alias("groups_sha256"), "links")
+    return alignment.with_link_counts(summed)
