@@ -37,9 +37,9 @@ from tapeworks.session import run_folder
 
 CAPACITY, END_ID = 4096, 2
 #: Bytes of text that are tokenized at once; a longer text stands alone.
-PORTION_BYTES = 1 << 23
+PORTION_BYTES = 1 << 22
 #: Ids remembered for words met before; beyond it the memory starts anew.
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_IDS = 1 << 21
 #: Words in lower case that need no normalising and hold no mark, and the parts that the tokenizer cuts them into.
 PLAIN_WORD = re.compile(r"[!-;=-@\[-~ß-öø-ÿ]+")
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
