@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.ordering import trade_order_key
 from tapeworks.functions.parsing import floor_to
 from tapeworks.operators.joins import join_small, stored_rows
+from tapeworks.operators.slices import in_slices, with_previous
 from tapeworks.plans.duckdb_sql import clean_ctes
 from tapeworks.plans.message_jobs import DECODE_MESSAGES_SQL, decode_messages, wire_messages
 from tapeworks.plans.trade_reports import cleaned
@@ -67,20 +68,20 @@ def missing_trade_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges of trade ids that the collector lost, with the trade times around them.
 
     An exchange numbers a pair's trades one by one, so a skipped number is a
-    lost trade.  Each range is one row however long it is.
+    lost trade.  Each range is one row however long it is.  A pair's numbers are
+    compared in slices, so the busiest one is spread over many tasks.
     """
     received = decode_messages(spark, tables_dir).where("trade_id IS NOT NULL")
-    ids = received.groupBy(F.upper("symbol").alias("symbol"), "trade_id").agg(F.min("timestamp").alias("before_ms"))
-    order = Window.partitionBy("symbol").orderBy("trade_id")
-    pairs = ids.withColumns({"next_id": F.lead("trade_id").over(order), "after_ms": F.lead("before_ms").over(order)})
-    gaps = pairs.where(F.col("next_id") - 1 > F.col("trade_id"))
+    ids = received.groupBy(F.upper("symbol").alias("symbol"), "trade_id").agg(F.min("timestamp").alias("ms"))
+    sliced = in_slices(ids, ["symbol"], ["trade_id"])
+    gaps = with_previous(sliced, ["symbol"], ["trade_id"], ["ms"], "before").where(F.col("trade_id") - 1 > F.col("before.trade_id"))
     return gaps.select(
         "symbol",
-        (F.col("trade_id") + 1).alias("first_missing"),
-        (F.col("next_id") - 1).alias("last_missing"),
-        (F.col("next_id") - F.col("trade_id") - 1).alias("missing"),
-        "before_ms",
-        "after_ms",
+        (F.col("before.trade_id") + 1).alias("first_missing"),
+        (F.col("trade_id") - 1).alias("last_missing"),
+        (F.col("trade_id") - F.col("before.trade_id") - 1).alias("missing"),
+        F.col("before.ms").alias("before_ms"),
+        F.col("ms").alias("after_ms"),
     )
 
 
@@ -108,16 +109,18 @@ def implausible_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
         "clocks_apart": apart > DAY_MICROS,
     }
     broken = F.array_compact(F.array(*[F.when(breaks, name) for name, breaks in rules.items()]))
-    return joined.select(*trades.columns, F.explode(broken).alias("rule"))
+    columns = ["symbol", "trade_id", "price", "quantity", "timestamp", "collected_at"]
+    return joined.select(*columns, F.explode(broken).alias("rule"))
 
 
 IMPLAUSIBLE_TRADES_SQL = f"""
 WITH {clean_ctes()},
-l AS (SELECT symbol, min(listed_at) AS listed_at FROM markets GROUP BY symbol)
-SELECT *, 'not_a_number' AS rule FROM clean WHERE isnan(price) OR isnan(quantity)
-UNION ALL SELECT *, 'unknown_pair' FROM clean WHERE symbol NOT IN (SELECT symbol FROM l WHERE symbol IS NOT NULL)
-UNION ALL SELECT clean.*, 'before_listing' FROM clean JOIN l USING (symbol) WHERE timestamp < listed_at
-UNION ALL SELECT *, 'clocks_apart' FROM clean WHERE abs(epoch_us(timestamp) - epoch_us(collected_at)) > {DAY_MICROS}"""
+l AS (SELECT symbol, min(listed_at) AS listed_at FROM markets GROUP BY symbol),
+b AS (SELECT *, 'not_a_number' AS rule FROM clean WHERE isnan(price) OR isnan(quantity)
+      UNION ALL SELECT *, 'unknown_pair' FROM clean WHERE symbol NOT IN (SELECT symbol FROM l WHERE symbol IS NOT NULL)
+      UNION ALL SELECT clean.*, 'before_listing' FROM clean JOIN l USING (symbol) WHERE timestamp < listed_at
+      UNION ALL SELECT *, 'clocks_apart' FROM clean WHERE abs(epoch_us(timestamp) - epoch_us(collected_at)) > {DAY_MICROS})
+SELECT symbol, trade_id, price, quantity, timestamp, collected_at, rule FROM b"""
 
 
 def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:

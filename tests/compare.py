@@ -29,6 +29,11 @@ def _key(v):
     return (4, str(v))
 
 
+def _row_key(row: tuple):
+    """Rows in order of their rounded values, then of their exact whole numbers."""
+    return tuple(map(_key, row)), tuple(v for v in row if type(v) is int)
+
+
 def _close(a, b, rel=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
@@ -70,8 +75,7 @@ def assert_same_rows(
 ) -> None:
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     if not ordered:
-        got = sorted(got, key=lambda r: tuple(_key(v) for v in r))
-        want = sorted(want, key=lambda r: tuple(_key(v) for v in r))
+        got, want = sorted(got, key=_row_key), sorted(want, key=_row_key)
     for i, (g, w) in enumerate(zip(got, want)):
         assert len(g) == len(w), f"column counts differ at row {i}: {g} vs {w}"
         for j, (a, b) in enumerate(zip(g, w)):
