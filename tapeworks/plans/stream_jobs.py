@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.parsing import decimal_text_to_double
 from tapeworks.plans.duckdb_sql import typed_select
-from tapeworks.plans.message_jobs import WIRE_KEYS, json_decode_sql
+from tapeworks.plans.message_jobs import DECODE_MESSAGES_SQL, WIRE_KEYS, json_decode_sql
 from tapeworks.session import read_table, run_folder, stream_location, use_utc
 from tapeworks.sources.frames import decode_messages
-from tapeworks.streaming import collector, live
+from tapeworks.streaming import collector, feed_watch, live
 
 
 # Files taken per micro-batch: a drain over a large landing folder runs as
@@ -97,6 +97,22 @@ def stream_dedup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/trades")
 
 
+def silent_feed_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms for watched pairs whose feed was silent for an hour, raised while the frames stream in."""
+    alarms = feed_watch.silent_feeds(frames_stream(spark, tables_dir), read_table(spark, tables_dir, "markets"))
+    root = run_folder(spark, "silent-feeds")
+    live.run_to_parquet(alarms, f"{root}/alarms", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/alarms")
+
+
+def repeated_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames that the exchange delivered again, each with its first copy, found while they stream in."""
+    repeats = feed_watch.repeated_frames(frames_stream(spark, tables_dir))
+    root = run_folder(spark, "repeated-frames")
+    live.run_to_parquet(repeats, f"{root}/repeats", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/repeats")
+
+
 COLLECT_TRADE_LOG_SQL = json_decode_sql(
     "wire_messages",
     "value",
@@ -121,3 +137,31 @@ h AS (SELECT upper(symbol) AS symbol, date_trunc('hour', timestamp) AS hour, min
       FROM typed WHERE price > 0 AND NOT isnan(price) AND timestamp IS NOT NULL GROUP BY ALL)
 SELECT *, 100 * (high_price - low_price) / low_price AS move_pct
 FROM h WHERE 100 * (high_price - low_price) / low_price >= {ALERT_MOVE_PCT}"""
+
+
+SILENT_FEED_ALARMS_SQL = """
+WITH ends AS (SELECT unnest([min(received_at), max(received_at)]) AS received_at FROM wire_messages),
+t AS (SELECT m.symbol, w.received_at FROM markets m JOIN wire_messages w USING (feed) WHERE m.watched
+      UNION ALL SELECT m.symbol, e.received_at FROM markets m, ends e WHERE m.watched),
+g AS (SELECT symbol, received_at, lead(received_at) OVER (PARTITION BY symbol ORDER BY received_at) AS next FROM t)
+SELECT symbol, received_at AS silent_since, received_at + INTERVAL 1 HOUR AS alarm_at
+FROM g WHERE next >= received_at + INTERVAL 1 HOUR"""
+
+#: Walks through each trade's copies in order, carrying its first copy along.
+REPEATED_FRAMES_SQL = f"""
+WITH RECURSIVE kept AS ({DECODE_MESSAGES_SQL}),
+c AS (SELECT k.symbol, k.trade_id, w.seq, w.received_at, w.value,
+             row_number() OVER (PARTITION BY k.symbol, k.trade_id ORDER BY w.received_at, w.seq) AS n
+      FROM kept k JOIN wire_messages w ON w.seq = k.arrival WHERE k.trade_id IS NOT NULL),
+f AS (SELECT symbol, trade_id, n, seq, seq AS first_seq, received_at AS first_at, value AS first_value,
+             received_at, value FROM c WHERE n = 1
+      UNION ALL
+      SELECT c.symbol, c.trade_id, c.n, c.seq,
+             CASE WHEN c.received_at <= f.first_at + INTERVAL 1 HOUR THEN f.first_seq ELSE c.seq END,
+             CASE WHEN c.received_at <= f.first_at + INTERVAL 1 HOUR THEN f.first_at ELSE c.received_at END,
+             CASE WHEN c.received_at <= f.first_at + INTERVAL 1 HOUR THEN f.first_value ELSE c.value END,
+             c.received_at, c.value
+      FROM f JOIN c ON c.symbol = f.symbol AND c.trade_id = f.trade_id AND c.n = f.n + 1)
+SELECT seq, symbol, trade_id, first_seq, (epoch_us(received_at) - epoch_us(first_at)) // 1000 AS delay_ms,
+       value = first_value AS same_text
+FROM f WHERE seq <> first_seq"""
