@@ -41,10 +41,9 @@ def scan_raw_jsonl(spark: SparkSession, tables_dir: str, reports_dir: str | None
     Lines set aside and their number are written to ``reports_dir`` as
     ``quarantined`` and ``quarantined_count``.
     """
-    scan = trade_log.scan_with_quarantine(trade_lines(spark, tables_dir))
     folder = reports_dir or run_folder(spark, "log-scan")
-    write_reports(folder, quarantined=scan.quarantined)
-    write_reports(folder, quarantined_count=spark.read.parquet(f"{folder}/quarantined").agg(F.count("*").alias("lines")))
+    scan = trade_log.scan_with_quarantine(trade_lines(spark, tables_dir), f"{folder}/decoded")
+    write_reports(folder, quarantined=scan.quarantined, quarantined_count=scan.quarantined.agg(F.count("*").alias("lines")))
     return scan.records
 
 

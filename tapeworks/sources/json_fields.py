@@ -44,15 +44,18 @@ class Field:
 def parsed(text: Column) -> Column:
     """The message as a VARIANT, or null when it is not a single JSON object.
 
-    The parser stops after the first value, so the text is read as the first
-    element of an array that must go on with the text's own length: joined
-    records and trailing text then fail.  Build it inside ``last_key_wins``
+    The parser stops after the first value.  Nothing can follow an object whose
+    text has no braces but those at its ends, as most messages are.  Others are
+    read as the first element of an array that must go on with the text's own
+    length: joined records and trailing text then fail.  Build it inside ``last_key_wins``
     so that an object repeating a key keeps the key's last value instead of
     failing to parse.
     """
     array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")))
     single = F.try_variant_get(array, "$[1]", "int") == F.length(text)
-    return F.when(text.rlike(r"^\s*\{") & single, F.try_variant_get(array, "$[0]", "variant"))
+    return F.when(text.rlike(r"^\s*\{[^{}]*\}\s*$"), F.try_parse_json(text)).when(
+        text.rlike(r"^\s*\{") & single, F.try_variant_get(array, "$[0]", "variant")
+    )
 
 
 def numbers_as_text(text: Column, keys: list[str]) -> Column:

@@ -13,12 +13,15 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.operators.profiling import profile_describe
-from tapeworks.operators.ranking import with_global_position
+from tapeworks.operators.joins import join_small
+from tapeworks.operators.profiling import QUARTILES
+from tapeworks.operators.ranking import nearest_rank, with_global_position
 from tapeworks.operators.rows import rows_where
+from tapeworks.session import shared_root
+from tapeworks.sources.files import write_parquet
 from tapeworks.sources.json_fields import (
     BOOLEAN,
     INTEGER,
@@ -31,8 +34,8 @@ from tapeworks.sources.json_fields import (
     with_decoded,
 )
 
-# Most distinct keys typed as columns by ``import_report``.
-MAX_COLUMNS = 10_000
+# Parsed lines that an import report shows.
+PREVIEW_LINES = 5
 
 # Keys of a log record, in the collector's order, and their kinds.
 LOG_FIELDS = (
@@ -79,8 +82,17 @@ class LogScan:
         return self.quarantined.count()
 
 
-def scan_with_quarantine(lines: DataFrame) -> LogScan:
-    return LogScan(scan_raw_jsonl(lines), quarantine_raw_lines(lines))
+def scan_with_quarantine(lines: DataFrame, folder: str) -> LogScan:
+    """Both halves of the log from one decoding, which is stored in ``folder``."""
+    d = F.col("_d")
+    columns = [F.col("line_id"), F.col("file_name"), F.when(~d["_kinds_ok"], F.col("line")).alias("line"), d.alias("record")]
+    write_parquet(rows_where(decoded_lines(lines), d["_kinds_ok"] | ~_blank(), columns), folder)
+    stored = lines.sparkSession.read.parquet(folder)
+    fields = [f"record.{f.name}" for f in LOG_FIELDS]
+    return LogScan(
+        stored.where("record._kinds_ok").select(F.col("line_id").alias("arrival"), "file_name", *fields),
+        stored.where("NOT record._kinds_ok").select("line_id", "file_name", "line"),
+    )
 
 
 def object_lines(lines: DataFrame) -> DataFrame:
@@ -180,6 +192,51 @@ def typed_by_inference(lines: DataFrame, schema_rows: list[tuple[str, str]]) ->
     return object_lines(lines).select("line_id", *cols)
 
 
+def describe_keys(lines: DataFrame) -> DataFrame:
+    """Statistics of every key of the object lines, as ``profile_describe`` gives them for columns.
+
+    Values stay in one long table of keys and values, so a log may have any
+    number of different keys.
+    """
+    types = infer_schema(lines).select("column_name", "data_type").checkpoint()
+    entries = F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
+    values = join_small(object_lines(lines).select(entries.alias("column_name", "_val")), types, "column_name", small_rows=types.count())
+
+    def typed(name: str) -> Column:
+        return F.when(F.col("data_type") == name, F.try_variant_get(F.col("_val"), "$", name))
+
+    numeric = F.col("data_type").isin("bigint", "double")
+    text = F.when(~numeric, F.try_variant_get(F.col("_val"), "$", "string"))
+    table = values.select("column_name", typed("bigint").alias("whole"), typed("double").alias("real"), text.alias("text"))
+    value = F.coalesce(F.col("whole").cast("double"), "real")
+
+    def extreme(pick) -> Column:
+        return F.coalesce(pick("whole").cast("string"), pick("real").cast("string"), pick("text"))
+
+    stats = table.groupBy("column_name").agg(
+        (F.count("whole") + F.count("real") + F.count("text")).alias("count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        extreme(F.min).alias("min"),
+        extreme(F.max).alias("max"),
+    )
+    ranked = [nearest_rank(table, ["column_name"], kind, QUARTILES) for kind in ("whole", "real")]
+    quartiles = [side.select("column_name", *[F.col(q).cast("string").alias(q) for q in QUARTILES]) for side in ranked]
+    described = stats.join(quartiles[0].unionByName(quartiles[1]), "column_name", "left")
+    parsed_lines = object_lines(lines).select(F.count(F.lit(1))).scalar()
+    return described.select(
+        "column_name", "count", (parsed_lines - F.col("count")).alias("null_count"), "mean", "std", "min", *QUARTILES, "max"
+    ).orderBy("column_name")
+
+
+def first_lines(lines: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:
+    """The first parsed lines as a table with a typed column for each key that any of them has."""
+    first = object_lines(lines).orderBy("line_id").limit(count).select(*lines.columns).checkpoint()
+    keys = key_values(first).select("column_name").distinct()
+    types = infer_schema(lines).join(keys, "column_name", "left_semi").orderBy("column_name")
+    return typed_by_inference(first, [(r.column_name, r.data_type) for r in types.collect()])
+
+
 @dataclass
 class ImportReport:
     """The import profile of a log, its first parsed lines and per-column statistics."""
@@ -190,20 +247,9 @@ class ImportReport:
 
 
 def import_report(lines: DataFrame) -> ImportReport:
-    """Profile, preview (first 5 parsed lines by ``line_id``) and describe of a schema-less read.
-
-    The inferred schema (one row per key) is the only thing brought to the
-    driver; it types the columns of the parsed lines.
-    """
-    schema_rows = [(r.column_name, r.data_type) for r in infer_schema(lines).limit(MAX_COLUMNS + 1).collect()]
-    if len(schema_rows) > MAX_COLUMNS:
-        raise ValueError(f"the log has more than {MAX_COLUMNS} distinct keys; not a table to type")
-    typed = typed_by_inference(lines, schema_rows)
-    return ImportReport(
-        profile=raw_import_profile(lines),
-        preview=typed.orderBy("line_id").limit(5),
-        describe=profile_describe(typed.drop("line_id")),
-    )
+    """Profile, preview (first 5 parsed lines by ``line_id``) and describe of a schema-less read."""
+    shared_root(lines.sparkSession)
+    return ImportReport(profile=raw_import_profile(lines), preview=first_lines(lines), describe=describe_keys(lines))
 
 
 def read_log_files(spark, path: str) -> DataFrame:

@@ -147,6 +147,18 @@ def test_import_report_types_columns_by_inference(spark):
     assert {r.column_name: r.row_count for r in report.profile.collect()}["symbol"] == 2
 
 
+def test_import_report_has_no_limit_on_keys(spark):
+    # Log lines made up for the test: every line brings keys of its own.
+    lines = ["{" + ",".join(f'"k{i}_{j}":{i}' for j in range(300)) + ',"all":' + f'"{i}"' + "}" for i in range(40)]
+    df = spark.createDataFrame([(i, "f", l) for i, l in enumerate(lines)], "line_id bigint, file_name string, line string")
+    report = trade_log.import_report(df)
+    described = {r.column_name: r for r in report.describe.collect()}
+    assert len(described) == report.profile.count() == 40 * 300 + 1
+    assert (described["k7_3"]["count"], described["k7_3"].null_count, described["k7_3"].q50) == (1, 39, "7")
+    assert (described["all"].min, described["all"].max, described["all"].mean) == ("0", "9", None)
+    assert len(report.preview.columns) == 5 * 300 + 2
+
+
 def test_log_files_are_numbered_in_file_then_line_order(spark, tmp_path):
     # Log files made up for the test: two days, the later one written first.
     folder = tmp_path / "log" / "collector-00"

@@ -64,7 +64,7 @@ def test_sql_report_set_and_chart_data(spark, tables):
 
 def test_log_scan_counts_quarantine(spark, tables):
     lines = read_table(spark, tables, "trade_lines")
-    scan = trade_log.scan_with_quarantine(lines)
+    scan = trade_log.scan_with_quarantine(lines, run_folder(spark, "scan-test"))
     blank = lines.filter(lines.line.rlike(r"^\s*$")).count()
     assert scan.records.count() + scan.quarantined_count() + blank == lines.count()
 
