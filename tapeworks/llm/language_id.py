@@ -62,12 +62,22 @@ SCRIPT = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS], dtype=np.in
 ]
 
 
+def _letters(units: np.ndarray) -> np.ndarray:
+    """Which UTF-16 units belong to a letter; one above U+FFFF takes two units."""
+    letter = IS_LETTER[units]
+    first = np.flatnonzero((units[:-1] & 0xFC00) == 0xD800)
+    if len(first):
+        codes, which = np.unique(((units[first].astype(np.int64) - 0xD7C0) << 10) + (units[first + 1] & 0x3FF), return_inverse=True)
+        letter[first] = letter[first + 1] = np.array([chr(code).isalpha() for code in codes])[which]
+    return letter
+
+
 class Words:
     """The words of several texts, with the trigram buckets of each."""
 
     def __init__(self, texts: list[str | None]):
         self.flat = flat = FlatTexts(texts)
-        letter = IS_LETTER[flat.units]
+        letter = _letters(flat.units)
         begins = letter & ~np.concatenate([[False], letter[:-1]])
         ends = ~letter & np.concatenate([[False], letter[:-1]])
         self.starts = np.flatnonzero(begins)

@@ -97,10 +97,10 @@ def mix(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, se
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """One row for each repetition that a mix takes, numbered from 1 in ``repetition``.
 
-    A repetition taken in part has the first words of the text, set apart by
-    single spaces.
+    A repetition taken in part has the text up to the last word taken.
     """
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = mixed.where("taken > 0").withColumn("repetition", F.explode(F.sequence(F.lit(1), times)))
     words = F.least(F.col("size"), F.col("taken") - (F.col("repetition") - 1) * F.col("size")).cast("int")
-    return rows.withColumn("text", F.when(words == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(_words("text"), F.lit(1), words), " ")))
+    with_space = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    return rows.withColumn("text", F.when(words == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(with_space, F.lit(1), words), "")))

@@ -145,31 +145,39 @@ def _runs(text: str) -> list[list[tuple[int, int]]]:
 
 def _shape(word: str) -> str:
     """A word's form: digits as 9, letters as a, equal neighbours once with their rough number."""
-    word = word[:64]
     plain = re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "9", word))
     return re.sub(r"(.)\1+", lambda run: run[1] + ("+" if len(run[0]) > 4 else str(len(run[0]))), plain)
 
 
+def _word_before(text: str, end: int) -> str:
+    while end and text[end - 1].isspace():
+        end -= 1
+    start = end
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return text[start:end]
+
+
 def _features(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
     words = [text[a:b].strip(",;:!?\"'<>").rstrip(".") for a, b in run]
-    before = text[max(0, run[0][0] - 24) : run[0][0]].split()[-1:]
-    digits = _digits("".join(word[:64] for word in words[:8]))
+    before = _word_before(text, run[0][0]).lower().strip(".,:")
+    digits = _digits("".join(words))
     known = f"{min(len(digits), 20)}{passes_luhn(digits)}"
     shapes = ["^", *map(_shape, words), "$"]
     out = []
     for i, word in enumerate(words, 1):
-        own = _digits(word[:64])
+        own = _digits(word)
         out.append(
             [
                 "bias",
                 f"shape {shapes[i]}",
-                f"marks {re.sub(r'[a9+0-9]', '', shapes[i])[:6]}",
+                f"marks {re.sub(r'[a9+0-9]', '', shapes[i])}",
                 f"last {shapes[i - 1]}",
                 f"next {shapes[i + 1]}",
                 f"digits {min(len(own), 20)} {passes_luhn(own)}",
                 f"run {len(words) if len(words) < 6 else 6} {known}",
                 f"letters {'a' in shapes[i]} at {'@' in word[1:-1]} parts {min(word.count('.'), 4)}",
-                f"after {before[0].lower().strip('.,:') if before and i == 1 else ''}",
+                f"after {before if i == 1 else ''}",
             ]
         )
     return out

@@ -35,10 +35,10 @@ ALPHABET = 1 << UNIT_BITS
 SHARD_ROWS = 4_000_000
 #: One trusted text in so many is held out of the model and sets the limits.
 HELD_OUT = 4
-#: A language's limit is this quantile of its held-out texts.
+#: A language's limit is this quantile of its held-out texts ...
 UPPER_QUANTILE = 0.99
-#: Fewer texts than this do not show the quantile, so their limit is raised by the margin.
-FEW_TEXTS, MARGIN = 100, 1.4
+#: ... raised by this share for one text and by less for more, as a quantile's own error shrinks with the root of their number.
+ERROR_OF_ONE = 1.0
 #: Characters of typical text added to each text, as a few characters prove little.
 SHORT_TEXT = 20
 
@@ -226,7 +226,7 @@ def trusted_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def typical_range(scored: DataFrame) -> tuple[DataFrame, list[float] | None]:
     """Median and upper limit of ``perplexity`` for each ``lang``, and for all rows together."""
     found = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], 10_000)
-    margin = F.when(F.count("*") < FEW_TEXTS, MARGIN).otherwise(1.0)
+    margin = 1 + ERROR_OF_ONE / F.sqrt(F.greatest(F.count("*"), F.lit(1)))
     quantiles = F.when(F.count("*") > 0, F.array(found[0], found[1] * margin))
     narrow = scored.where("perplexity is not null").select("lang", "perplexity").checkpoint()
     by_lang = narrow.groupBy("lang").agg(quantiles.alias("typical")).where("lang is not null")

@@ -12,6 +12,7 @@ DataFrame functions are used.
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from tapeworks.operators.joins import join_small
 from tapeworks.session import shared_root
 
-#: Segments below this depth share one node of the tree.
-MAX_DEPTH = 4
 #: A literal segment has at least this many pages.
 LITERAL_PAGES = 5
 #: One without labelled pages also has at least this share of its branch's pages.
@@ -89,14 +88,18 @@ def templates(judged: DataFrame) -> DataFrame:
     """(page_id, host, path, rule, rule_verdict, template) for pages with rules applied."""
     shared_root(judged.sparkSession)
     nodes = judged.withColumn("segments", F.array_remove(F.split("path", "/"), "")).withColumn("template", F.lit(""))
-    for depth in range(MAX_DEPTH):
+    for depth in itertools.count():
         nodes = nodes.withColumn("segment", F.get("segments", F.lit(depth))).checkpoint()
+        going_on = nodes.where("segment is not null").groupBy("host", "template").count()
+        if going_on.where(F.col("count") >= LITERAL_PAGES).isEmpty():
+            break
         literal = _literal_segments(nodes).checkpoint()
         nodes = join_small(nodes, literal, ["host", "template", "segment"], "left", small_rows=literal.count())
         step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         nodes = nodes.withColumn("template", F.concat("template", step)).drop("segment", "literal")
-    deeper = F.when(F.size("segments") > MAX_DEPTH, "/**").otherwise("")
-    return nodes.withColumn("template", F.concat("template", deeper)).drop("segments").checkpoint()
+    # No branch has the pages for another literal segment, however deep its paths go on.
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - depth, F.lit(0)))
+    return nodes.withColumn("template", F.concat("template", rest)).drop("segments", "segment").checkpoint()
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -84,6 +84,16 @@ def test_limit_is_the_quantile_of_many_texts(spark, monkeypatch):
     assert {r.doc_id: r.accepted for r in quality.classify(docs, trusted).collect()} == {150: True, 190: True, 230: False}
 
 
+def test_limits_change_gradually_with_the_number_of_texts(spark):
+    limits = []
+    for count in (1, 99, 100, 101, 5000):
+        scored = spark.range(count).select(F.lit("en").alias("lang"), F.lit(8.0).alias("perplexity"))
+        by_lang, overall = quality.typical_range(scored)
+        assert by_lang.first().typical == overall
+        limits.append(overall[1])
+    assert limits == sorted(limits, reverse=True) and limits[1] / limits[3] < 1.002 and limits[-1] < 8.2
+
+
 def test_window_sums_cover_long_texts(monkeypatch):
     monkeypatch.setattr("tapeworks.llm.ngrams.WINDOW_UNITS", 7)
     flat = FlatTexts(["abcdefghijklmnopqrst", "", None, "xy"])
@@ -118,6 +128,14 @@ def test_languages_of_mixed_text(spark):
     assert language_id.with_language(docs_frame(spark, asked[:1]), language_id.train(docs_frame(spark, []))).first().language.lang == "und"
 
 
+def test_letters_of_two_units_are_letters(spark):
+    model = language_id.train(docs_frame(spark, [(i, "bada gada", "aa", "x") for i in range(3)]))
+    asked = [(0, "𠀀𠀁𠀂", None, "x"), (1, "12 𐐨𐐩!", None, "x"), (2, "😀😀", None, "x")]
+    got = {r.doc_id: r.language for r in language_id.with_language(docs_frame(spark, asked), model).collect()}
+    assert got[0].lang == got[1].lang == "aa" and got[2].lang == "und"
+    assert [(s.start, s.end) for s in got[1].spans] == [(3, 5)]
+
+
 def test_crf_decodes_the_best_path():
     from itertools import product
 
@@ -164,6 +182,13 @@ def test_learned_finds_and_masking(spark):
     assert {tuple(s) for s in spans.base} <= {tuple(s) for s in spans.spans}
 
 
+def test_long_words_and_runs_are_read_whole():
+    # The addresses are made up for the test.
+    model = pii.fit(pii.labelled_examples())
+    for text in ("write to " + "bo" * 40 + "@localhost soon", "write to " + "bo" * 4 + "@localhost soon"):
+        assert [text[a:b] for _, a, b in pii.learned_spans([text], model)[0]] == [text.split()[2]]
+
+
 def test_irregular_finds_beside_regular_ones_are_kept():
     # The addresses are made up for the test.
     model = pii.fit(pii.labelled_examples())

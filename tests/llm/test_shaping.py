@@ -63,10 +63,17 @@ def test_templates_learn_from_rules(spark):
     urls = [f"http://a.example/{kind}/{i}{j}/p{i}{j}/x/y" for kind in ("offer", "news") for i in range(10) for j in range(6)]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     got = url_filter.judge_urls(pages, rules).collect()
-    assert {r.template for r in got} == {"/offer/*/*/x/**", "/news/*/*/x/**"}
+    assert {r.template for r in got} == {"/offer/*/*/x/y", "/news/*/*/x/y"}
     assert {(r.template[:5], r.verdict) for r in got} == {("/offe", "block"), ("/news", "allow")}
 
 
+def test_templates_tell_sections_apart_at_any_depth(spark):
+    rules = [url_filter.Rule("block", "a.example", f"/a/b/c/d/e/ads/{i}") for i in range(1, 9)] + [url_filter.Rule("allow", "a.example", "/a/b/c/d/e/news/")]
+    urls = [f"http://a.example/a/b/c/d/e/{kind}/{i}{j}/end" for kind in ("ads", "news") for i in range(10) for j in range(6)]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {(r.template, r.verdict) for r in got} == {("/a/b/c/d/e/ads/*/end", "block"), ("/a/b/c/d/e/news/*/end", "allow")}
+
+
 @pytest.mark.parametrize("pages_each", [100, 3])
 def test_small_blocked_sections_leave_their_siblings_allowed(spark, pages_each):
     rules = [url_filter.Rule("block", "big.example", "/s7/"), url_filter.Rule("block", "big.example", "/s8")]
@@ -84,6 +91,14 @@ def test_water_filling_shares_what_clamped_sources_leave(spark):
     assert sum(r.target for r in mixing.water_fill(sizes, 9999.0, 2.0).collect()) == 2220
 
 
+def test_a_document_taken_in_part_keeps_its_line_breaks(spark):
+    text = " one\n\ntwo\tthree  four\nfive "
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, spark.createDataFrame([("a", 1)], "source string, weight int"), 1.6, 2.0)
+    got = {r.repetition: r.text for r in mixing.repeat_documents(mixed).collect()}
+    assert got == {1: text, 2: " one\n\ntwo\tthree"}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, " w" * (i % 17), ["a", "b", None][min(i % 4, 2)], "x") for i in range(400)] + [(7, " w" * 7, "b", "x")] * 3 + [(900, None, "a", "x"), (None, "w w", "a", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string").withColumn("epochs", F.lit("clash"))
