@@ -15,6 +15,11 @@ from tapeworks.llm.row_keys import join_by_document
 from tapeworks.session import read_table, run_folder
 
 
+def _with_length(docs: DataFrame) -> DataFrame:
+    """Count the characters of texts that a stage has changed."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text."""
     trusted = quality.trusted_rows(docs, read_table(spark, tables_dir, "labels"))
@@ -34,14 +39,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    masked = pii.mask_personal_data(docs, pii.fit(pii.labelled_examples()))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _with_length(pii.mask_personal_data(docs, pii.fit(pii.labelled_examples()))).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that sources have the weights wanted."""
     mixed = mixing.mix(docs, jobs.source_weights(docs), jobs.MIX_SHARE, jobs.MAX_EPOCHS)
-    return mixing.repeat_documents(mixed)
+    return _with_length(mixing.repeat_documents(mixed))
 
 
 STAGES = [
