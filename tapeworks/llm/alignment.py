@@ -223,20 +223,15 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     computed once and stored in the shared folder.
     """
     folder = run_folder(aligned.sparkSession, "alignment")
-    aligned.write.parquet(folder)
+    aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     stored = aligned.sparkSession.read.parquet(folder)
-    pairs = stored.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("count"))
+    pair = F.shiftleft(F.col("link.a").cast("long"), 32) + F.col("link.b")
+    links = stored.select("row", F.explode("links").alias("link")).select("row", "link.b", pair.alias("pair"))
     # Of two linked tokens, one ends with the bytes of the other, so there are
     # fewer pairs than both vocabularies have bytes, however large the corpus.
-    pairs = pairs.checkpoint()
-    most = pairs.groupBy("pair.b").agg(F.max("count").alias("most"))
-    rated = pairs.join(most, F.col("pair.b") == F.col("b")).select("pair", "count", (F.col("count") == F.col("most")).cast("long").alias("best"))
-    documents = F.struct(*[c for c in stored.columns if c != "links"]).alias("document")
-    rows = stored.select(F.monotonically_increasing_id().alias("row"), documents, "links")
-    linked = rows.select("row", "document", F.explode_outer("links").alias("pair"))
-    counted = join_small(linked, rated, "pair", "left", small_rows=pairs.count()).groupBy("row").agg(
-        F.first("document").alias("document"),
-        F.coalesce(F.sum("best"), F.lit(0)).alias("n_best"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("count_sum"),
-    )
-    return counted.select("document.*", "n_best", "count_sum")
+    pairs = links.groupBy("pair", "b").agg(F.count("*").alias("count")).checkpoint()
+    most = pairs.groupBy("b").agg(F.max("count").alias("most"))
+    rated = pairs.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).cast("long").alias("best"))
+    by_row = join_small(links.select("row", "pair"), rated, "pair", small_rows=pairs.count()).groupBy("row")
+    counted = stored.drop("links").join(by_row.agg(F.sum("best").alias("n_best"), F.sum("count").alias("count_sum")), "row", "left")
+    return counted.drop("row").fillna(0, ["n_best", "count_sum"])
