@@ -39,7 +39,7 @@ WORD = re.compile(r"[ \n][ \t-\r]*[^ \t-\r]*(?:[\t\v\f\r][ \t-\r]*[^ \t-\r]*)*")
 OTHER_SPACE = re.compile(r"[\x85\xa0  -     　]")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Characters of text that are aligned at once, and aligned words remembered; beyond it the memory starts anew.
-PORTION_CHARS, REMEMBERED_WORDS = 1 << 20, 1 << 18
+PORTION_CHARS, REMEMBERED_WORDS = 1 << 19, 1 << 17
 
 
 @dataclass
