@@ -12,6 +12,7 @@ from tapeworks.operators import price_sketches, trade_flow
 from tapeworks.plans.duckdb_sql import clean_ctes
 from tapeworks.plans.trade_reports import cleaned
 from tapeworks.session import run_folder
+from tapeworks.sources import clustered_store
 from tapeworks.sources.files import write_parquet
 
 #: Days that the stored price summaries are asked for, and the quantiles.
@@ -70,3 +71,10 @@ def price_quantile_store(spark: SparkSession, tables_dir: str, store_dir: str |
     store = store_dir or run_folder(spark, "price-sketches")
     write_parquet(price_sketches.daily_sketches(cleaned(spark, tables_dir)), store)
     return price_sketches.period_quantiles(spark.read.parquet(store), PERIOD_DAYS, QUARTILES)
+
+
+def clustered_trade_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Cleaned trades stored in ``store_dir`` by pair and time, and how little of the store each read opens."""
+    store = store_dir or run_folder(spark, "clustered-trades")
+    clustered_store.write_clustered(cleaned(spark, tables_dir), store)
+    return clustered_store.read_costs(spark, store)
