@@ -1,7 +1,7 @@
 """Incremental maintenance of the cleaned trade table.
 
-The cleaned table is stored as Parquet next to the set of trade ids already
-seen, dropped ones included.  Merging a newer slice of the raw log keeps,
+The cleaned table is stored as Parquet next to an index of the trade ids already
+seen, dropped ones included, of which a merge reads only the ranges it needs.  Merging a newer slice of the raw log keeps,
 for each id not seen before, the slice's first-arrived copy, cleans it and
 appends it; ids already seen are skipped even when a newer copy is valid.
 Because keep-first dedup only ever keeps the earliest copy of an id, the
@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.operators import cleaning
+from tapeworks.operators import cleaning, seen_ids
+from tapeworks.session import shared_root
 from tapeworks.sources.files import write_parquet
 
 
@@ -37,11 +38,15 @@ class CleanTable:
     def version(self) -> int:
         return len(self.increments) - 1
 
+    @property
+    def seen_index(self) -> str:
+        return f"{self.root}/seen_ids"
+
     def trades(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(*[f"{self.root}/{name}/trades" for name in self.increments])
 
     def seen(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(*[f"{self.root}/{name}/seen_ids" for name in self.increments])
+        return seen_ids.read_ids(spark, self.seen_index, self.increments).select("trade_id")
 
 
 def open_clean_table(spark: SparkSession, root: str) -> CleanTable:
@@ -51,36 +56,28 @@ def open_clean_table(spark: SparkSession, root: str) -> CleanTable:
     return CleanTable(root, [row["increment"] for row in rows])
 
 
-def _add_increment(table: CleanTable, trades: DataFrame, ids: DataFrame) -> CleanTable:
-    """Write one merge's rows and ids, then commit them."""
+def _add_increment(table: CleanTable, first_copies: DataFrame) -> CleanTable:
+    """Clean and write one merge's rows, write their ids, then commit both."""
     name = f"increment-{uuid.uuid4().hex}"
-    write_parquet(trades, f"{table.root}/{name}/trades")
-    write_parquet(ids, f"{table.root}/{name}/seen_ids")
-    row = trades.sparkSession.createDataFrame([(table.version + 1, name)], "version int, increment string")
+    shared_root(first_copies.sparkSession)
+    rows = first_copies.checkpoint()
+    write_parquet(cleaning.finish_cleaning(cleaning.cast_trade_types(rows)), f"{table.root}/{name}/trades")
+    seen_ids.add_ids(rows, table.seen_index, name)
+    row = rows.sparkSession.createDataFrame([(table.version + 1, name)], "version int, increment string")
     write_parquet(row.coalesce(1), f"{table.root}/manifest", mode="append")
     return CleanTable(table.root, [*table.increments, name])
 
 
-def _seen_ids(raw: DataFrame) -> DataFrame:
-    return raw.select("trade_id").distinct()
-
-
 def start_clean_table(raw: DataFrame, root: str) -> CleanTable:
     """Clean a first slice of the raw log and store it as version 0."""
-    return _add_increment(CleanTable(root, []), cleaning.clean_trades(raw, sort=False), _seen_ids(raw))
+    return merge_slice(CleanTable(root, []), raw)
 
 
 def merge_slice(table: CleanTable, newer: DataFrame) -> CleanTable:
     """Merge a newer raw slice into ``table`` by trade id; returns the new version.
 
-    The anti-joins on seen ids use null-safe equality, so a null id seen
-    before also blocks later null-id rows, as whole-log dedup would.
+    A null id seen before also blocks later null-id rows, as whole-log dedup would.
     """
-    spark = newer.sparkSession
-    seen = table.seen(spark)
+    ranges = seen_ids.ranges_of(newer) if table.increments else []
     first = cleaning.keep_first(newer)
-    unseen = first.join(seen, first["trade_id"].eqNullSafe(seen["trade_id"]), "left_anti")
-    fresh = cleaning.finish_cleaning(cleaning.cast_trade_types(unseen))
-    ids = _seen_ids(newer)
-    new_ids = ids.join(seen, ids["trade_id"].eqNullSafe(seen["trade_id"]), "left_anti")
-    return _add_increment(table, fresh, new_ids)
+    return _add_increment(table, seen_ids.without_seen(first, table.seen_index, table.increments, ranges))

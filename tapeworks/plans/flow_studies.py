@@ -7,8 +7,10 @@ same tables, for its tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapeworks.operators import price_sketches, trade_flow
+from tapeworks.functions.parsing import floor_to
+from tapeworks.operators import candle_store, price_sketches, trade_flow
 from tapeworks.plans.duckdb_sql import clean_ctes
 from tapeworks.plans.trade_reports import cleaned
 from tapeworks.session import run_folder
@@ -78,3 +80,27 @@ def clustered_trade_store(spark: SparkSession, tables_dir: str, store_dir: str |
     store = store_dir or run_folder(spark, "clustered-trades")
     clustered_store.write_clustered(cleaned(spark, tables_dir), store)
     return clustered_store.read_costs(spark, store)
+
+
+def candle_corrections(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Minute candles published in ``store_dir`` a minute after they end, then corrected by the trades that came later."""
+    store = store_dir or run_folder(spark, "candle-store")
+    parts = run_folder(spark, "candle-parts")
+    published_at = floor_to("minute", "timestamp") + F.expr("INTERVAL 2 MINUTES")
+    trades = cleaned(spark, tables_dir).withColumn("late", F.col("collected_at") > published_at)
+    write_parquet(candle_store.candles_of(trades, "late"), parts)
+    candles = spark.read.parquet(parts)
+    candle_store.publish(candles.where("NOT late").drop("late"), store)
+    candle_store.correct(candles.where("late").drop("late"), store)
+    return candle_store.corrections(spark, store)
+
+
+CANDLE_CORRECTIONS_SQL = f"""
+WITH {clean_ctes()},
+t AS (SELECT *, date_trunc('minute', timestamp) AS minute, (timestamp, trade_id) AS place,
+             collected_at <= date_trunc('minute', timestamp) + INTERVAL 2 MINUTE AS in_time FROM clean)
+SELECT symbol, minute, arg_max(price, place) FILTER (in_time) AS published_close,
+       sum(quantity) FILTER (in_time) AS published_volume, count(*) FILTER (in_time) AS published_trades,
+       arg_min(price, place) AS open, max(price) AS high, min(price) AS low, arg_max(price, place) AS close,
+       sum(quantity) AS volume, count(*) AS trades, max(collected_at) AS final_at
+FROM t GROUP BY symbol, minute HAVING NOT bool_and(in_time)"""

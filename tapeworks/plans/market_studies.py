@@ -26,6 +26,8 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 MIN_COMMON_HOURS = 3
 #: Candles of the moving average and of the relative strength index.
 AVERAGE_CANDLES, STRENGTH_CANDLES = 20, 14
+#: Share of the average by which a close must exceed it to count as above.
+TREND_MARGIN = 1e-9
 
 
 def taker_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,12 +222,8 @@ def _with_strength(candles: pd.DataFrame) -> pd.DataFrame:
     return candles.assign(rsi_14=100 * rises / (rises + falls))
 
 
-def candle_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Moving average with its bands and relative strength index of each pair's minute closes.
-
-    The index depends on all earlier candles, so one task walks through a
-    pair's candles: at most one for each minute, however many trades there are.
-    """
+def _closes_with_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's minute closes with their moving average and its bands, null for the first candles."""
     closes = cleaned(spark, tables_dir).groupBy("symbol", floor_to("minute", "timestamp").alias("minute")).agg(
         F.max_by("price", trade_order_key()).alias("close")
     )
@@ -233,7 +231,7 @@ def candle_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = order.rowsBetween(1 - AVERAGE_CANDLES, 0)
     full = F.row_number().over(order) >= AVERAGE_CANDLES
     middle, width = F.avg("close").over(recent), 2 * F.stddev_pop("close").over(recent)
-    banded = closes.where(~F.isnan("close")).select(
+    return closes.where(~F.isnan("close")).select(
         "symbol",
         "minute",
         "close",
@@ -241,8 +239,16 @@ def candle_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(full, middle + width).alias("upper_band"),
         F.when(full, middle - width).alias("lower_band"),
     )
+
+
+def candle_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving average with its bands and relative strength index of each pair's minute closes.
+
+    The index depends on all earlier candles, so one task walks through a
+    pair's candles: at most one for each minute, however many trades there are.
+    """
     columns = "symbol string, minute timestamp, close double, sma_20 double, upper_band double, lower_band double, rsi_14 double"
-    return banded.groupBy("symbol").applyInPandas(_with_strength, columns)
+    return _closes_with_bands(spark, tables_dir).groupBy("symbol").applyInPandas(_with_strength, columns)
 
 
 CANDLE_INDICATORS_SQL = f"""
@@ -265,6 +271,44 @@ SELECT symbol, minute, close, CASE WHEN n >= 20 THEN middle END AS sma_20,
 FROM s"""
 
 
+def trend_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each pair earned if held only while its close was above its moving average, against holding it throughout.
+
+    A step leads from one candle to the next and counts as held by the candle
+    where it begins.  Values are added up as logarithms, without fees.
+    """
+    order = Window.partitionBy("symbol").orderBy("minute")
+    above = F.col("close") - F.col("sma_20") > TREND_MARGIN * F.col("sma_20")
+    candles = _closes_with_bands(spark, tables_dir).where("sma_20 IS NOT NULL")
+    steps = candles.select("symbol", "minute", "close", above.alias("held"), F.lead("close").over(order).alias("next_close"))
+    earned = F.when(F.col("held"), F.ln(F.col("next_close") / F.col("close"))).otherwise(0.0)
+    entered = F.col("held") & ~F.lag("held", 1, False).over(order)
+    valued = steps.where("next_close IS NOT NULL").withColumns({"entered": entered, "value": F.sum(earned).over(order)})
+    dip = F.col("value") - F.greatest(F.max("value").over(order), F.lit(0.0))
+    return valued.withColumn("dip", dip).groupBy("symbol").agg(
+        F.count("*").alias("steps"),
+        F.count_if("held").alias("held_steps"),
+        F.count_if("entered").alias("entries"),
+        F.exp(F.max_by("value", "minute")).alias("final_value"),
+        (F.max_by("next_close", "minute") / F.min_by("close", "minute")).alias("hold_value"),
+        F.exp(F.min("dip")).alias("worst_dip"),
+    )
+
+
+TREND_BACKTEST_SQL = f"""
+WITH i AS ({CANDLE_INDICATORS_SQL}),
+s AS (SELECT symbol, minute, close, close - sma_20 > 1e-9 * sma_20 AS held, lead(close) OVER w AS next_close
+      FROM i WHERE sma_20 IS NOT NULL WINDOW w AS (PARTITION BY symbol ORDER BY minute)),
+v AS (SELECT *, held AND NOT lag(held, 1, false) OVER w AS entered,
+             product(CASE WHEN held THEN next_close / close ELSE 1 END) OVER w AS value
+      FROM s WHERE next_close IS NOT NULL WINDOW w AS (PARTITION BY symbol ORDER BY minute)),
+d AS (SELECT *, value / greatest(1, max(value) OVER (PARTITION BY symbol ORDER BY minute)) AS dip FROM v)
+SELECT symbol, count(*) AS steps, count(*) FILTER (held) AS held_steps, count(*) FILTER (entered) AS entries,
+       arg_max(value, minute) AS final_value, arg_max(next_close, minute) / arg_min(close, minute) AS hold_value,
+       min(dip) AS worst_dip
+FROM d GROUP BY symbol"""
+
+
 def collection_health_report(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Whether each watched pair's feed still delivers: frames, longest silence and lost trades.
 

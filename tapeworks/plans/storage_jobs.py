@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.operators import aggregates, candles, cleaning, profiling
-from tapeworks.plans.duckdb_sql import clean_ctes
-from tapeworks.plans.message_jobs import SCAN_RAW_JSONL_SQL
+from tapeworks.plans.duckdb_sql import clean_ctes, typed_select
+from tapeworks.plans.message_jobs import QUARANTINE_RAW_LINES_SQL, SCAN_RAW_JSONL_SQL
 from tapeworks.plans.trade_reports import CLEAN_TRADES_SQL, _candles_sql, cleaned
 from tapeworks.schemas import TRADE_FIELDS
 from tapeworks.session import read_table, run_folder, use_utc
-from tapeworks.sources import files, trade_log
+from tapeworks.sources import files, loaded_logs, trade_log
 
 
 def clean_jsonl_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,5 +268,27 @@ def parquet_conversion(spark: SparkSession, tables_dir: str, reports_dir: str |
     return conversion.rows
 
 
-
 PARQUET_CONVERSION_SQL = CLEAN_TRADE_LOG_SQL
+
+
+def load_daily_logs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The log files that the trade store in ``store_dir`` lacked are loaded; what became of every file's lines."""
+    use_utc(spark)
+    store = store_dir or run_folder(spark, "trade-store")
+    loaded_logs.load_new_files(read_table(spark, tables_dir, "trade_lines"), store)
+    return loaded_logs.loaded_files(spark, store).drop("run")
+
+
+LOAD_DAILY_LOGS_SQL = f"""
+WITH r AS ({SCAN_RAW_JSONL_SQL}), m AS ({QUARANTINE_RAW_LINES_SQL}),
+f AS (SELECT file_name, min(line_id) AS first_line, count(*) AS lines,
+             count(*) FILTER (regexp_matches(line, '^\\s*$')) AS blank FROM trade_lines GROUP BY file_name),
+o AS (SELECT r.*, row_number() OVER (PARTITION BY trade_id ORDER BY first_line, arrival) AS copy FROM r JOIN f USING (file_name)),
+t AS ({typed_select('(SELECT * FROM o WHERE copy = 1)')}),
+v AS (SELECT arrival FROM t WHERE price > 0 AND quantity > 0 AND symbol IS NOT NULL AND trade_id IS NOT NULL
+      AND is_buyer_maker IS NOT NULL AND timestamp IS NOT NULL AND collected_at IS NOT NULL),
+c AS (SELECT file_name, count(*) FILTER (copy > 1) AS repeated, count(*) FILTER (copy = 1 AND v.arrival IS NULL) AS invalid,
+             count(v.arrival) AS loaded FROM o LEFT JOIN v USING (arrival) GROUP BY file_name)
+SELECT f.file_name, lines, blank, (SELECT count(*) FROM m WHERE m.file_name = f.file_name) AS malformed,
+       coalesce(repeated, 0) AS repeated, coalesce(invalid, 0) AS invalid, coalesce(loaded, 0) AS loaded
+FROM f LEFT JOIN c USING (file_name)"""

@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from tapeworks.operators import slices, trade_flow
+from tapeworks.operators import candle_store, slices, trade_flow
 from tapeworks.plans import flow_studies as studies
-from tapeworks.plans.trade_reports import cleaned
+from tapeworks.plans.trade_reports import OHLCV_MINUTE_SQL, cleaned
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
 
@@ -84,3 +84,25 @@ def test_stored_summaries_give_quartiles_within_one_percent_of_ranks(spark, sf00
         for q, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             assert sum(p < value for p in week) <= (q + 0.01) * len(week) + 1e-6
             assert sum(p > value for p in week) <= (1 - q + 0.01) * len(week) + 1e-6
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_corrected_candles_match_sql_and_leave_the_store_complete(spark, sf001, odd_dir, where, tmp_path):
+    tables = sf001 if where == "sf0.01" else odd_dir
+    store = f"{tmp_path}/candles"
+    rows = rows_of_spark(studies.candle_corrections(spark, tables, store))
+    assert_same_rows(rows, rows_of_duck(duck_for(tables), studies.CANDLE_CORRECTIONS_SQL))
+    ended = rows_of_spark(candle_store.current_candles(spark, store).select("symbol", "minute", *candle_store.VALUES))
+    assert_same_rows(ended, rows_of_duck(duck_for(tables), OHLCV_MINUTE_SQL))
+
+
+def test_each_correction_builds_on_the_one_before(spark, tmp_path):
+    store = f"{tmp_path}/candles"
+    rows = [("A", 5, 30, 5.0, 1), ("A", 4, 20, 4.0, 1), ("B", 9, 0, 1.0, 2), ("A", 8, 50, 9.0, 1), ("A", 1, 0, 1.0, 1), ("C", 2, 0, 2.0, 3)]
+    candle_store.publish(candle_store.candles_of(trades_at(spark, rows[:3])), store)
+    candle_store.correct(candle_store.candles_of(trades_at(spark, rows[3:4])), store)
+    candle_store.correct(candle_store.candles_of(trades_at(spark, rows[4:])), store)
+    ended = {r.symbol: (r.open, r.high, r.low, r.close, r.volume, r.trades) for r in candle_store.current_candles(spark, store).collect()}
+    assert ended == {"A": (1.0, 9.0, 1.0, 9.0, 4.0, 4), "B": (1.0, 1.0, 1.0, 1.0, 2.0, 1), "C": (2.0, 2.0, 2.0, 2.0, 3.0, 1)}
+    shown = {r.symbol: (r.published_close, r.published_volume, r.published_trades, r.close) for r in candle_store.corrections(spark, store).collect()}
+    assert shown == {"A": (5.0, 2.0, 2, 9.0), "C": (None, None, 0, 2.0)}

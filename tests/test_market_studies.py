@@ -19,6 +19,7 @@ from tests.conftest import duck_for
         "return_correlations",
         "rolling_24h_ticker",
         "candle_indicators",
+        "trend_backtest",
         "collection_health_report",
     ],
 )

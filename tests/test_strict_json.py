@@ -41,14 +41,11 @@ def test_interrupted_merge_can_be_tried_again(spark, monkeypatch):
     make = lambda ids: spark.createDataFrame([(i, "AUSDT", i, "1.5", "2", True, 1775433600000 + i, "2026-04-06T00:00:01Z") for i in ids], RAW_WITH_ARRIVAL)
     root = run_folder(spark, "merge-test")
     incremental.start_clean_table(make(range(5)), root)
-    write = incremental.write_parquet
 
-    def stop_before_ids(df, path, **options):
-        if path.endswith("seen_ids"):
-            raise RuntimeError("stopped")
-        write(df, path, **options)
+    def stop(*_):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(incremental, "write_parquet", stop_before_ids)
+    monkeypatch.setattr(incremental.seen_ids, "add_ids", stop)
     with pytest.raises(RuntimeError):
         incremental.merge_slice(incremental.open_clean_table(spark, root), make(range(3, 9)))
     monkeypatch.undo()
