@@ -8,7 +8,8 @@ bit from a codeword, its anchor: 15 bits of Hamming code and 7 free bits.  Each
 fingerprint lives at its own anchor and also visits the anchors, at most two
 bits away, at which a value one bit from its own would live.  So every link
 has an anchor where one end lives and the other visits, and only those are
-compared, by the whole fingerprint.
+compared, by the whole fingerprint.  Where very many live at one anchor, they
+are dealt to blocks, and each block meets everyone there in a task of its own.
 
 Equal fingerprints are one node.  Links found at an anchor leave it as stars,
 at most one row for each fingerprint, so a large group of near copies never
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.components import connected_components
 from tapeworks.llm.row_keys import join_by_document
+from tapeworks.operators.joins import join_small
 from tapeworks.session import shared_root
 
 SHINGLE_WORDS = 4
@@ -33,9 +35,13 @@ HASH_SEED = 42
 #: Hashes whose bits are counted at once, and pairs compared at once.
 HASHES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 21
+#: Fingerprints living at one anchor that one task compares.
+RESIDENTS_AT_ONCE = 1 << 15
 
 COVERED_BITS, FREE_BITS, LAST_BITS = 15, 7, 20
 BLOCK_BITS = COVERED_BITS + FREE_BITS
+#: Bits of an anchor's key: those of a block and two for its number.
+KEY_BITS = BLOCK_BITS + 2
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -85,6 +91,14 @@ def _anchor(block: np.ndarray) -> np.ndarray:
     return (block ^ covered) | _nearest_codeword(covered)
 
 
+def home_anchors(prints: np.ndarray) -> np.ndarray:
+    """Keys of the anchors where fingerprints live, one for each of the three blocks."""
+    bits = prints.view(np.uint64)
+    mask = np.uint64((1 << BLOCK_BITS) - 1)
+    first, second = (_anchor(((bits >> np.uint64(block * BLOCK_BITS)) & mask).astype(np.int64)) for block in (0, 1))
+    return np.concatenate([first, second | 1 << BLOCK_BITS, (bits >> np.uint64(2 * BLOCK_BITS)).astype(np.int64) | 2 << BLOCK_BITS])
+
+
 def anchor_places(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where fingerprints live and visit: (anchor key, index of the fingerprint, lives there)."""
     bits = prints.view(np.uint64)
@@ -147,7 +161,28 @@ def _links(key: np.ndarray, prints: np.ndarray, lives: np.ndarray, max_bits: int
         done = stop
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _crowds_split(places: DataFrame, prints: DataFrame, residents_at_once: int) -> DataFrame:
+    """``places`` with each crowded anchor replaced by blocks: everyone is in all of them but lives in one."""
+
+    def homes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"anchor": home_anchors(batch["fingerprint"].to_numpy(np.int64))})
+
+    living = prints.select("fingerprint").mapInPandas(homes, "anchor long").groupBy("anchor").agg(F.count("*").alias("living"))
+    crowded = living.where(F.col("living") > residents_at_once)
+    crowded = crowded.select("anchor", F.ceil(F.col("living") / residents_at_once).alias("blocks")).checkpoint()
+    anchors = crowded.count()
+    if not anchors:
+        return places
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = join_small(places, crowded, "anchor", "left", small_rows=anchors).select(
+        "anchor", "fingerprint", "lives", F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    )
+    key = F.col("anchor") + F.shiftleft(F.col("block").cast("long"), KEY_BITS)
+    return dealt.select(key.alias("anchor"), "fingerprint", (F.col("lives") & (F.col("own") == F.col("block"))).alias("lives"))
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, residents_at_once: int = RESIDENTS_AT_ONCE) -> DataFrame:
     """Links (a, b) that connect all distinct values of ``fingerprint`` at most ``max_bits`` apart."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the anchors find links of up to {MAX_BITS} bits")
@@ -175,6 +210,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield pd.DataFrame({"a": a, "b": b})
 
     places = prints.select("fingerprint").mapInPandas(placed, "anchor long, fingerprint long, lives boolean")
+    shared_root(prints.sparkSession)
+    places = _crowds_split(places, prints, residents_at_once)
     return places.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, "a long, b long").distinct()
 
 

@@ -28,12 +28,13 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_links_of_up_to_four_bits_are_all_found(spark):
+@pytest.mark.parametrize("residents_at_once", [simhash.RESIDENTS_AT_ONCE, 3])
+def test_links_of_up_to_four_bits_are_all_found(spark, residents_at_once):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(60)] + [0]
     prints = {s ^ sum(1 << b for b in rng.sample(range(64), n)) for s in seeds for n in range(6) for _ in range(4)}
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"))
+    links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), residents_at_once=residents_at_once)
     got = smallest_reachable(signed, [(r.a, r.b) for r in links.collect()])
     near = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 4]
     assert got == smallest_reachable(signed, near)
