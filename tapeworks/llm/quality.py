@@ -228,7 +228,8 @@ def typical_range(scored: DataFrame) -> tuple[DataFrame, list[float] | None]:
     found = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], 10_000)
     margin = 1 + ERROR_OF_ONE / F.sqrt(F.greatest(F.count("*"), F.lit(1)))
     quantiles = F.when(F.count("*") > 0, F.array(found[0], found[1] * margin))
-    narrow = scored.where("perplexity is not null").select("lang", "perplexity").checkpoint()
+    # a filter before the checkpoint would make a second pass of the model over every text
+    narrow = scored.select("lang", "perplexity").checkpoint().where("perplexity is not null")
     by_lang = narrow.groupBy("lang").agg(quantiles.alias("typical")).where("lang is not null")
     return by_lang.checkpoint(), narrow.agg(quantiles).first()[0]
 

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,21 @@ def test_limits_change_gradually_with_the_number_of_texts(spark):
     assert limits == sorted(limits, reverse=True) and limits[1] / limits[3] < 1.002 and limits[-1] < 8.2
 
 
+def test_limits_ask_for_each_perplexity_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("double")
+    def perplexity(texts: pd.Series) -> pd.Series:
+        asked.add(len(texts))
+        return texts.str.len().astype("float64")
+
+    rows = spark.createDataFrame([("a" * i, "en") for i in range(10)], "text string, lang string")
+    scored = rows.withColumn("perplexity", F.when(F.length("text") > 0, perplexity("text")))
+    by_lang, overall = quality.typical_range(scored)
+    assert overall[0] == by_lang.first()["typical"][0] == 5
+    assert asked.value == 10
+
+
 def test_window_sums_cover_long_texts(monkeypatch):
     monkeypatch.setattr("tapeworks.llm.ngrams.WINDOW_UNITS", 7)
     flat = FlatTexts(["abcdefghijklmnopqrst", "", None, "xy"])
